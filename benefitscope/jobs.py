@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitscope.operators.latest import current_applicants
-from benefitscope.plans import analytics, dimensions, views
-from benefitscope.sources import read_budgets, read_districts, read_extract, read_installments
+from benefitscope.plans import analytics, dimensions, quality, reports, stats, views
+from benefitscope.session import checkpoint_root
+from benefitscope.sources import TABLES, read_budgets, read_districts, read_extract, read_installments, read_table
 
 
 def applicants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,3 +116,143 @@ def caste_equity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def underserved_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.underserved_segments(applicants(spark, base_dir))
+
+
+# Audit, reconciliation and verification reports
+
+
+def run_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the twelve checks and append them to the audit log below the checkpoint folder."""
+    _, results = quality.run_audit(spark, read_extract(spark, base_dir), audit_log_path(spark))
+    return results
+
+
+def dq_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks per status of a fresh audit run, read back from the log by run id."""
+    log = audit_log_path(spark)
+    run_id, _ = quality.run_audit(spark, read_extract(spark, base_dir), log)
+    return quality.status_summary(quality.read_run(spark, log, run_id))
+
+
+def audit_log_path(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/audit_log"
+
+
+def publish_reporting_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the eight views by name and report each view's size."""
+    built = views.build_views(
+        applicants(spark, base_dir),
+        district_lookup(spark, base_dir),
+        typed_installments(spark, base_dir),
+        typed_budgets(spark, base_dir),
+    )
+    views.register_views(built)
+    return reports.view_sizes({name: spark.table(name) for name in built})
+
+
+def reconcile_staging_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.staging_row_counts({name: read_table(spark, base_dir, name) for name in TABLES})
+
+
+def load_status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.load_status_distribution(applicants(spark, base_dir))
+
+
+def load_fraud_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.load_fraud_breakdown(applicants(spark, base_dir))
+
+
+def sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.sample_records(applicants(spark, base_dir))
+
+
+def top_districts_by_disbursement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_districts_by_disbursement(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def installment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.installment_report(typed_installments(spark, base_dir), typed_budgets(spark, base_dir))
+
+
+def top_fraud_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_fraud_cases(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.dataset_profile(
+        applicants(spark, base_dir),
+        read_installments(spark, base_dir),
+        read_districts(spark, base_dir),
+        read_budgets(spark, base_dir),
+    )
+
+
+def label_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.label_frequencies(applicants(spark, base_dir))
+
+
+# Exploratory statistics
+
+
+def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.age_histogram(applicants(spark, base_dir))
+
+
+def age_boxplot_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.age_boxplot_by_status(applicants(spark, base_dir))
+
+
+def income_histogram_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.income_histogram_by_area(applicants(spark, base_dir))
+
+
+def ration_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.ration_status_crosstab(applicants(spark, base_dir))
+
+
+def top_suspension_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.top_suspension_reasons(applicants(spark, base_dir))
+
+
+def division_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.division_rates(applicants(spark, base_dir))
+
+
+def fraud_channel_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.fraud_channel_crosstab(applicants(spark, base_dir))
+
+
+def channel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.channel_rates(applicants(spark, base_dir))
+
+
+def caste_active_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.caste_active_rates(applicants(spark, base_dir))
+
+
+def marital_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.marital_status_crosstab(applicants(spark, base_dir))
+
+
+def bank_dbt_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.bank_dbt_rates(applicants(spark, base_dir))
+
+
+def ekyc_area_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.ekyc_area_crosstab(applicants(spark, base_dir))
+
+
+def installment_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.installment_series(typed_installments(spark, base_dir))
+
+
+def daily_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.daily_applications(applicants(spark, base_dir))
+
+
+def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.correlation_matrix(applicants(spark, base_dir))
+
+
+def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.headline_kpis(applicants(spark, base_dir))

@@ -132,3 +132,13 @@ __all__ = [
     "dual_scheme_n", "ekyc_n", "fraud_n", "fraud_type_n", "grievance_n", "income", "installments",
     "int_mean_col", "known_district", "line_division", "mean", "n", "not_linked_n", "status_n", "suspended_n", "total_amount",
 ]
+
+
+def is_active_col() -> Column:
+    """Status Active (trimmed, ignoring case)."""
+    return is_active()
+
+
+def is_suspended_col() -> Column:
+    """Status starting with 'Suspended' (trimmed, ignoring case)."""
+    return is_suspended()
