@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from benefitscope.operators.latest import current_applicants
-from benefitscope.plans import analytics, dimensions, quality, reports, stats, views
-from benefitscope.session import checkpoint_root
-from benefitscope.sources import TABLES, read_budgets, read_districts, read_extract, read_installments, read_table
+from benefitscope.operators.latest import current_applicants, distinct_lines
+from benefitscope.plans import analytics, dimensions, etl, monitoring, quality, reports, stats, views, warehouse
+from benefitscope.session import checkpoint_root, new_work_dir
+from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
+from benefitscope.sources.tables import EXTRACT_COLUMNS
 
 
 def applicants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,3 +257,115 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.headline_kpis(applicants(spark, base_dir))
+
+
+# Dimension cleaning
+
+
+def clean_district_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the districts, refuse a repeated district, and write the typed table."""
+    raw = read_districts(spark, base_dir)
+    repeated = dimensions.repeated_districts(raw).limit(1).collect()
+    if repeated:
+        raise ValueError(f"district {repeated[0]['district']!r} appears more than once")
+    out = new_work_dir(spark, "dim_district")
+    dimensions.clean_district_summary(raw).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def clean_installment_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the installments and write the typed table; installments without a budget year are logged."""
+    typed = typed_installments(spark, base_dir)
+    out = new_work_dir(spark, "dim_installment")
+    typed.write.mode("overwrite").parquet(out)
+    written = spark.read.parquet(out)
+    orphans = dimensions.installments_without_budget(written, typed_budgets(spark, base_dir))
+    orphans.write.mode("overwrite").parquet(f"{out}_without_budget")
+    return written
+
+
+def clean_budget_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "dim_budget")
+    typed_budgets(spark, base_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# Load jobs
+
+
+def stage_extract_csv(spark: SparkSession, base_dir: str, max_errors: int = 100) -> DataFrame:
+    """Land each extract batch as CSV, stage it with the fixed string schema, count per file."""
+    root = new_work_dir(spark, "staging")
+    csv_extract.write_extract_csv(read_extract(spark, base_dir), f"{root}/landing")
+    # Write the full-width read first: malformed-line detection must see every column.
+    csv_extract.read_extract_csv(spark, f"{root}/landing").write.mode("overwrite").parquet(f"{root}/staged")
+    counts = etl.staging_counts(spark.read.parquet(f"{root}/staged"))
+    etl.check_error_budget(counts, max_errors)
+    return counts
+
+
+def read_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land each distinct line once as CSV, then read it back into typed columns."""
+    root = new_work_dir(spark, "typed_read")
+    columns = ["line_no", *EXTRACT_COLUMNS]
+    lines = distinct_lines(read_extract(spark, base_dir))
+    csv_extract.write_extract_csv(lines, f"{root}/landing", columns)
+    staged = csv_extract.read_extract_csv(spark, f"{root}/landing", columns)
+    return etl.typed_extract(staged)
+
+
+def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Check every landed line; write rejected and accepted lines; return the rejected ones."""
+    checked = etl.rule_checks(read_extract(spark, base_dir), district_lookup(spark, base_dir))
+    root = new_work_dir(spark, "load")
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    rejected = etl.quarantine(checked)
+    if strict:
+        etl.ensure_no_rejects(rejected)
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    etl.accepted(checked).write.mode("overwrite").parquet(f"{root}/accepted")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return etl.record_ids(read_extract(spark, base_dir))
+
+
+def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int = 16) -> DataFrame:
+    """Upsert every batch into a fresh warehouse table, a few batches per commit."""
+    state = new_work_dir(spark, "applicants_warehouse")
+    return warehouse.upsert_extract(spark, read_extract(spark, base_dir), state, batches_per_commit)
+
+
+def unknown_district_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return etl.unknown_district_report(read_extract(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return etl.status_transitions(read_extract(spark, base_dir))
+
+
+def extract_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return etl.extract_batch_summary(read_extract(spark, base_dir))
+
+
+# Monitoring
+
+
+def approx_distinct_applicants_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.approx_distinct_applicants_by_district(read_extract(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def approx_income_quantiles_by_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.approx_income_quantiles_by_division(applicants(spark, base_dir))
+
+
+def duplicate_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return monitoring.duplicate_identity_clusters(applicants(spark, base_dir))
+
+
+def district_reported_vs_observed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.district_reported_vs_observed(applicants(spark, base_dir), read_districts(spark, base_dir))
