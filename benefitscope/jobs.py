@@ -333,7 +333,7 @@ def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.record_ids(read_extract(spark, base_dir))
 
 
-def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int = 16) -> DataFrame:
+def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int = 32) -> DataFrame:
     """Upsert every batch into a fresh warehouse table, a few batches per commit."""
     state = new_work_dir(spark, "applicants_warehouse")
     return warehouse.upsert_extract(spark, read_extract(spark, base_dir), state, batches_per_commit)
