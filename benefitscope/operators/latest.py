@@ -21,17 +21,25 @@ ORDER_COLUMNS = ["extracted_at", "extract_file", "line_no"]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """The row with the greatest `order` tuple per key; rows with a NULL key are dropped."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    """The row with the greatest `order` tuple per key; rows with a NULL key are dropped.
+
+    One hash shuffle on the key, a sort by key and descending order inside each
+    partition, and a pick of each key's first row (the row with no predecessor).
+    Marking the first row by its missing predecessor, rather than filtering on
+    row_number() = 1, keeps Spark from adding a partial top-1 before the shuffle: that
+    step sorts every row on the map side and, with few repeated lines, drops almost
+    none of them.
+    """
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         df.where(cond)
-        .withColumn("_pick", F.row_number().over(w))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
+        .withColumn("_has_prev", F.lag(F.lit(True), 1, False).over(w))
+        .where(~F.col("_has_prev"))
+        .drop("_has_prev")
     )
 
 
