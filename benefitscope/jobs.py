@@ -317,15 +317,13 @@ def read_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Check every landed line; write rejected and accepted lines; return the rejected ones."""
     checked = etl.rule_checks(read_extract(spark, base_dir), district_lookup(spark, base_dir))
-    root = new_work_dir(spark, "load")
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
-    checked = spark.read.parquet(f"{root}/checked")
-    rejected = etl.quarantine(checked)
     if strict:
-        etl.ensure_no_rejects(rejected)
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
-    etl.accepted(checked).write.mode("overwrite").parquet(f"{root}/accepted")
-    return spark.read.parquet(f"{root}/quarantine")
+        etl.ensure_no_rejects(etl.quarantine(checked))
+    # One pass writes both outcomes: rejected=true is the quarantine, rejected=false the
+    # lines passed on to the typed load.
+    root = new_work_dir(spark, "load")
+    etl.split_by_outcome(checked).write.mode("overwrite").partitionBy("rejected").parquet(root)
+    return etl.quarantine(spark.read.parquet(root).where("rejected"))
 
 
 def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:

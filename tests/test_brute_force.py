@@ -273,6 +273,39 @@ def test_staged_csv_round_trip(spark, small):
     assert got == {f: (n, 0, n) for f, n in per_file.items()}
 
 
+def test_staged_fields_equal_source(spark, tmp_path):
+    from benefitscope.sources import csv_extract
+
+    # Made-up lines with padding, commas, quotes and blanks that must survive the round trip.
+    rows = [
+        ("f1", 2, "Active  ", ' a "quoted", value ', ""),
+        ("f1", 3, "  SUSPENDED", None, "x"),
+        ("f2", 2, "Pending Approval", "plain", "  "),
+    ]
+    df = spark.createDataFrame(rows, "extract_file string, line_no long, application_status string, notes string, grievance_filed string")
+    cols = ["application_status", "notes", "grievance_filed"]
+    path = str(tmp_path / "landing")
+    csv_extract.write_extract_csv(df, path, cols)
+    back = csv_extract.read_extract_csv(spark, path, cols)
+    collected = back.collect()
+    got = sorted((r.extract_file, r.application_status, r.notes, r.grievance_filed) for r in collected)
+    expected = sorted((f, a, n, None if g in (None, "") else g) for f, _, a, n, g in rows)
+    assert got == expected
+    assert all(r._corrupt_record is None for r in collected)
+
+
+def test_staged_extract_equals_source(spark, small, tmp_path):
+    from benefitscope.sources import csv_extract
+
+    raw = read_extract(spark, small)
+    path = str(tmp_path / "extract")
+    csv_extract.write_extract_csv(raw, path)
+    staged = csv_extract.read_extract_csv(spark, path).drop("_corrupt_record")
+    source = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in EXTRACT_COLUMNS], "extract_file")
+    assert staged.count() == source.count()
+    assert staged.exceptAll(source).count() == 0 and source.exceptAll(staged).count() == 0
+
+
 def test_staging_rejects_too_many_malformed(spark):
     counts = spark.createDataFrame([("f1", 101, 101), ("f2", 5, 100)], "extract_file string, lines_read long, malformed_lines long")
     with pytest.raises(ValueError):
