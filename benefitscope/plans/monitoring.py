@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benefitscope.functions import norm, pct, trimmed
+from benefitscope.functions import int_text, norm, pct, trimmed
 from benefitscope.operators.components import connected_components
 from benefitscope.plans import common as c
 
@@ -78,8 +78,6 @@ def duplicate_identity_clusters(applicants: DataFrame) -> DataFrame:
 
 def district_reported_vs_observed(applicants: DataFrame, districts: DataFrame) -> DataFrame:
     """Each district's reported totals against the applicants observed in the extract."""
-    from benefitscope.functions import int_text
-
     observed = (
         applicants.groupBy(norm("district").alias("district_key"))
         .agg(c.n().alias("observed_applications"), c.active_n().alias("observed_active"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from benefitscope.functions import canonical_column, date_text, is_fraud, is_label, trimmed, utc_date
 from benefitscope import config
+from benefitscope.functions import date_text, is_fraud, is_label, trimmed, utc_date
 from benefitscope.sources.tables import EXTRACT_SCHEMA
 
 LINE_KEYS = ["extract_file", "line_no"]
@@ -168,6 +168,3 @@ def raise_fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoin
 def alert_table(spark: SparkSession, alerts: str) -> DataFrame:
     return spark.read.parquet(alerts).select("extract_file", "line_no", "alert_type", "beneficiary_id", "district", "extracted_at")
 
-
-def status_label(col: str = "application_status") -> F.Column:
-    return canonical_column(col)

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from benefitscope.plans import analytics, quality, stats, views
 from benefitscope.sources.tables import EXTRACT_COLUMNS
