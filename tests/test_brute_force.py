@@ -385,3 +385,23 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     a = stats.headline_kpis(current_applicants(raw)).collect()
     b = stats.headline_kpis(current_applicants(raw.repartition(13))).collect()
     assert a == b
+
+
+def test_apply_defaults_fills_only_absent_columns(spark):
+    df = spark.createDataFrame([("B1", "Yes")], "beneficiary_id string, grievance_filed string")
+    out = etl.apply_defaults(df).collect()[0].asDict()
+    assert out == {
+        "beneficiary_id": "B1",
+        "grievance_filed": "Yes",
+        "fraud_type_detected": "None",
+        "installments_received": "0",
+        "total_amount_received_rs": "0",
+    }
+
+
+def test_warehouse_row_counts(spark, small):
+    from benefitscope.plans import reports
+
+    tables = {"installments": jobs.typed_installments(spark, small), "budgets": jobs.typed_budgets(spark, small)}
+    got = {r.table_name: r.row_count for r in reports.warehouse_row_counts(tables).collect()}
+    assert got == {"installments": 17, "budgets": 3}
