@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitscope.operators.latest import current_applicants, distinct_lines
-from benefitscope.plans import analytics, dimensions, etl, monitoring, quality, reports, stats, views, warehouse
+from benefitscope.plans import analytics, dimensions, etl, monitoring, payments, quality, reports, stats, views, warehouse
 from benefitscope.session import checkpoint_root, new_work_dir
 from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
 from benefitscope.sources.tables import EXTRACT_COLUMNS
@@ -367,3 +367,14 @@ def duplicate_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame
 
 def district_reported_vs_observed(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.district_reported_vs_observed(applicants(spark, base_dir), read_districts(spark, base_dir))
+
+
+# Payment reconciliation
+
+
+def payment_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payments.payment_mismatch_report(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def dual_scheme_overpayment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payments.dual_scheme_overpayment(applicants(spark, base_dir), district_lookup(spark, base_dir))
