@@ -4,10 +4,11 @@ An applicant (non-NULL beneficiary_id) may arrive on several lines: a batch land
 twice repeats lines exactly, and later batches re-send the applicant with a new state.
 The current line is the one with the greatest (extracted_at, extract_file, line_no).
 
-Plan: one hash shuffle on beneficiary_id, a sort inside each partition and a
-first-row pick. Only the columns the caller later uses survive column pruning, so
-the shuffle carries a narrow projection. Keys are applicant ids, and no id holds more
-than a handful of lines, so no partition is hot.
+Plan: a partial top-1 per applicant inside each map task, one hash shuffle on
+beneficiary_id, a sort inside each partition and a first-row pick. Only the columns the
+caller later uses survive column pruning, so the shuffle carries a narrow projection.
+An applicant normally has a handful of lines; the map-side top-1 also bounds the case
+where one id, or one line landed many times over, holds a large share of the table.
 """
 
 from __future__ import annotations
@@ -23,12 +24,10 @@ ORDER_COLUMNS = ["extracted_at", "extract_file", "line_no"]
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The row with the greatest `order` tuple per key; rows with a NULL key are dropped.
 
-    One hash shuffle on the key, a sort by key and descending order inside each
-    partition, and a pick of each key's first row (the row with no predecessor).
-    Marking the first row by its missing predecessor, rather than filtering on
-    row_number() = 1, keeps Spark from adding a partial top-1 before the shuffle: that
-    step sorts every row on the map side and, with few repeated lines, drops almost
-    none of them.
+    Filtering on row_number() = 1 lets Spark keep only each key's best row inside every
+    map task before the shuffle (a partial top-1), then pick the final one after it. A
+    key that holds a huge share of the lines -- say one line landed thousands of times --
+    therefore ships at most one row per task instead of landing whole in one task.
     """
     cond = None
     for k in keys:
@@ -37,9 +36,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = OR
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         df.where(cond)
-        .withColumn("_has_prev", F.lag(F.lit(True), 1, False).over(w))
-        .where(~F.col("_has_prev"))
-        .drop("_has_prev")
+        .withColumn("_pick", F.row_number().over(w))
+        .where(F.col("_pick") == 1)
+        .drop("_pick")
     )
 
 
