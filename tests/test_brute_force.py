@@ -405,3 +405,96 @@ def test_warehouse_row_counts(spark, small):
     tables = {"installments": jobs.typed_installments(spark, small), "budgets": jobs.typed_budgets(spark, small)}
     got = {r.table_name: r.row_count for r in reports.warehouse_row_counts(tables).collect()}
     assert got == {"installments": 17, "budgets": 3}
+
+
+def py_date(s):
+    """yyyy-MM-dd, dd-MM-yyyy or dd/MM/yyyy (two-digit day and month), else None."""
+    import datetime as dt
+
+    if s is None:
+        return None
+    t = s.strip(" ")
+    for rx, fmt in ((r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{2}-\d{2}-\d{4}", "%d-%m-%Y"), (r"\d{2}/\d{2}/\d{4}", "%d/%m/%Y")):
+        if re.fullmatch(rx, t, flags=re.ASCII):
+            try:
+                return dt.datetime.strptime(t, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+def test_all_audit_checks_match_brute_force(spark, small, tmp_path):
+    import datetime as dt
+
+    raw = read_extract(spark, small)
+    _, res = quality.run_audit(spark, raw, str(tmp_path / "log"))
+    got = {r.check_id: (r.status, r.rows_affected, r.actual_value) for r in res.collect()}
+    lines = raw.dropDuplicates(["extract_file", "line_no"]).toPandas()
+
+    def norm(s):
+        return None if s is None else s.strip(" ").lower()
+
+    def blank(s):
+        return s is None or s.strip(" ") == ""
+
+    age = [int_or_none(x) for x in lines.age_at_application]
+    income = [int_or_none(x) for x in lines.annual_family_income_rs]
+    benefit = [int_or_none(x) for x in lines.monthly_benefit_rs]
+    inst = [int_or_none(x) for x in lines.installments_received]
+    amount = [int_or_none(x) for x in lines.total_amount_received_rs]
+    dates = [py_date(x) for x in lines.application_date]
+    status = [norm(x) for x in lines.application_status]
+    n = len(lines)
+    ids = [None if blank(x) else x.strip(" ") for x in lines.beneficiary_id]
+    counts = defaultdict(int)
+    for i in ids:
+        if i is not None:
+            counts[i] += 1
+    expected_rows = {
+        1: n,
+        2: sum(1 for c in counts.values() if c > 1),
+        3: sum(1 for a in age if a is not None and (a < 21 or a > 65)),
+        4: sum(1 for v in income if v is not None and v >= 250000),
+        5: sum(1 for d in dates if d is not None and not (dt.date(2024, 7, 1) <= d <= dt.date(2024, 10, 15))),
+        6: sum(1 for b in benefit if b is not None and b not in (500, 1500)),
+        7: sum(1 for s, e in zip(status, lines.ekyc_status) if s == "active" and norm(e) != "completed"),
+        8: sum(1 for s, k in zip(status, inst) if s == "pending approval" and k is not None and k > 0),
+        9: sum(1 for f, g in zip(lines.fraud_type_detected, lines.declared_gender) if norm(f) == "male registrant" and norm(g) != "male"),
+        10: len({norm(d) for d in lines.district if not blank(d)}),
+        11: sum(
+            1
+            for i in range(n)
+            if blank(lines.beneficiary_id[i]) or dates[i] is None or blank(lines.district[i]) or blank(lines.application_status[i]) or benefit[i] is None
+        ),
+        12: None,
+    }
+    assert {k: v[1] for k, v in got.items()} == expected_rows
+    total = sum(a for a in amount if a is not None)
+    assert got[12][0] == ("PASS" if 5_000_000_000 <= total <= 20_000_000_000 else "WARN")
+    assert got[12][2] == f"₹{total // 10_000_000} Cr"
+    assert got[10][0] == ("PASS" if expected_rows[10] == 36 else "FAIL")
+    assert got[4][0] == ("PASS" if expected_rows[4] == 0 else "WARN" if expected_rows[4] < 50 else "FAIL")
+
+
+def test_typed_read_every_column(spark, small):
+    typed = {(r.extract_file, r.line_no): r for r in jobs.read_typed_extract(spark, small).collect()}
+    raw = read_extract(spark, small).dropDuplicates(["extract_file", "line_no"]).collect()
+    assert len(typed) == len(raw)
+
+    def num(s, bits):
+        v = int_or_none(s)
+        return v if v is not None and -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+    for r in raw:
+        t = typed[(r.extract_file, r.line_no)]
+        for c in EXTRACT_COLUMNS:
+            v = r[c]
+            if c in ("age_at_application", "birth_year_approx", "monthly_benefit_rs", "installments_received"):
+                want = num(v, 16)
+            elif c in ("annual_family_income_rs", "total_amount_received_rs"):
+                want = num(v, 32)
+            elif c in ("application_date", "first_payment_date"):
+                want = py_date(v)
+            else:
+                want = None if v is None or v.strip(" ") == "" else v.strip(" ")
+            assert t[c] == want, (c, v, t[c])
