@@ -22,14 +22,17 @@ def applicants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def district_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Join key (trimmed, lower-cased district) to the district dimension's attributes."""
     return dimensions.district_lookup(read_districts(spark, base_dir))
 
 
 def typed_installments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The installment schedule, typed, with its fiscal year."""
     return dimensions.clean_installment_schedule(read_installments(spark, base_dir))
 
 
 def typed_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly budget rows, typed."""
     return dimensions.clean_budget_allocation(read_budgets(spark, base_dir))
 
 
@@ -37,34 +40,42 @@ def typed_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def beneficiary_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-level view: each current applicant in a known district with calendar, age and income bands and 0/1 flags."""
     return views.beneficiary_summary(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def district_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district and division: status counts and rates, fraud, payments, eKYC, transfers, grievances, dual enrolment."""
     return views.district_kpis(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants, share of all applicants, money paid and mean installments per application status."""
     return views.status_breakdown(applicants(spark, base_dir))
 
 
 def fraud_case_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants not active or with a detected fraud type, with the amount lost to fraud and a suspension category."""
     return views.fraud_case_register(applicants(spark, base_dir))
 
 
 def installment_tracker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installment credits with their fiscal-year budget, budget used so far and month-on-month change."""
     return views.installment_tracker(typed_installments(spark, base_dir), typed_budgets(spark, base_dir))
 
 
 def ekyc_dbt_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """eKYC and transfer health per district, area, bank, eKYC state, account link and transfer state."""
     return views.ekyc_dbt_health(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def caste_income_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, activity, income, payments and grievances per caste, family, area, age and income segment."""
     return views.caste_income_profile(applicants(spark, base_dir))
 
 
 def budget_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly budget with spend per active beneficiary, change in allocation and recipients paid in the year."""
     return views.budget_utilisation(typed_budgets(spark, base_dir), typed_installments(spark, base_dir))
 
 
@@ -72,50 +83,62 @@ def budget_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def suspension_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suspended applicants per reason: count, share, money already paid and installments before suspension."""
     return analytics.suspension_reasons(applicants(spark, base_dir))
 
 
 def division_suspension_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Divisions ranked by suspension rate, with applications, active and suspended counts."""
     return analytics.division_suspension_rank(applicants(spark, base_dir))
 
 
 def bottom_districts_by_active_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten district rows with the lowest active rate, with size, rates and fraud cases."""
     return analytics.bottom_districts_by_active_rate(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def division_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Division scorecard from district counts: applications, active, five rates, crore paid and a rank."""
     return analytics.division_scorecard(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def fraud_loss_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money lost to detected fraud per fraud type, district, division, area and channel, with shares."""
     return analytics.fraud_loss_breakdown(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def channel_fraud_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud and suspension risk per application channel, ranked by fraud rate."""
     return analytics.channel_fraud_risk(applicants(spark, base_dir))
 
 
 def bank_dbt_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfer performance of each bank over active applicants, with benefit at risk and a failure rank."""
     return analytics.bank_dbt_performance(applicants(spark, base_dir))
 
 
 def ekyc_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """eKYC completion per division and area with division subtotals and a grand total."""
     return analytics.ekyc_rollup(applicants(spark, base_dir))
 
 
 def installment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-on-month trend of installment credits with a class for double payments, drops and surges."""
     return analytics.installment_trend(installment_tracker(spark, base_dir))
 
 
 def application_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly application cohorts: size, active rate, installments and money, and lag behind the first cohort."""
     return analytics.application_cohorts(applicants(spark, base_dir))
 
 
 def caste_equity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active, suspension and grievance rates per caste category, ranked by active rate."""
     return analytics.caste_equity(applicants(spark, base_dir))
 
 
 def underserved_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marital-status and ration-card segments with low active rates, flagged by severity."""
     return analytics.underserved_segments(applicants(spark, base_dir))
 
 
@@ -136,6 +159,7 @@ def dq_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_log_path(spark: SparkSession) -> str:
+    """Where audit runs are appended: below the session's checkpoint folder."""
     return f"{checkpoint_root(spark)}/audit_log"
 
 
@@ -152,34 +176,42 @@ def publish_reporting_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_staging_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows landed per source table against the expected count."""
     return reports.staging_row_counts({name: read_table(spark, base_dir, name) for name in TABLES})
 
 
 def load_status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants per status and their share of the expected total, largest first."""
     return reports.load_status_distribution(applicants(spark, base_dir))
 
 
 def load_fraud_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants and money paid per detected fraud type."""
     return reports.load_fraud_breakdown(applicants(spark, base_dir))
 
 
 def sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five applicants by record id, as a warehouse smoke test."""
     return reports.sample_records(applicants(spark, base_dir))
 
 
 def top_districts_by_disbursement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five district rows that received the most money, in crore."""
     return reports.top_districts_by_disbursement(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def installment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installment credits in order with recipients in lakh and spend in crore."""
     return reports.installment_report(typed_installments(spark, base_dir), typed_budgets(spark, base_dir))
 
 
 def top_fraud_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest payments to applicants with a detected fraud type, with district attributes."""
     return reports.top_fraud_cases(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row profile: table sizes, extract width, and ranges of date, age and income."""
     return reports.dataset_profile(
         applicants(spark, base_dir),
         read_installments(spark, base_dir),
@@ -189,6 +221,7 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency and share of status and fraud-type labels, missing values kept."""
     return reports.label_frequencies(applicants(spark, base_dir))
 
 
@@ -196,66 +229,82 @@ def label_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal-width histogram of applicant age with the mean age."""
     return stats.age_histogram(applicants(spark, base_dir))
 
 
 def age_boxplot_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot numbers of age per application status."""
     return stats.age_boxplot_by_status(applicants(spark, base_dir))
 
 
 def income_histogram_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income histogram per area, each area with its own bounds."""
     return stats.income_histogram_by_area(applicants(spark, base_dir))
 
 
 def ration_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicant counts by ration card and status, zero-filled, three fixed rows."""
     return stats.ration_status_crosstab(applicants(spark, base_dir))
 
 
 def top_suspension_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight most frequent suspension reasons with short labels."""
     return stats.top_suspension_reasons(applicants(spark, base_dir))
 
 
 def division_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active, eKYC and transfer-success rates per division, lowest active rate first."""
     return stats.division_rates(applicants(spark, base_dir))
 
 
 def fraud_channel_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detected fraud counts by application channel and fraud type."""
     return stats.fraud_channel_crosstab(applicants(spark, base_dir))
 
 
 def channel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals, fraud and suspension counts and rates per channel, highest fraud rate first."""
     return stats.channel_rates(applicants(spark, base_dir))
 
 
 def caste_active_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active rate per caste category against a benchmark."""
     return stats.caste_active_rates(applicants(spark, base_dir))
 
 
 def marital_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicant counts by marital status and status, with short labels."""
     return stats.marital_status_crosstab(applicants(spark, base_dir))
 
 
 def bank_dbt_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfer success and account-link gap per bank above a minimum size, against a benchmark."""
     return stats.bank_dbt_rates(applicants(spark, base_dir))
 
 
 def ekyc_area_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicant counts by area and eKYC state."""
     return stats.ekyc_area_crosstab(applicants(spark, base_dir))
 
 
 def installment_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installment timeline: recipients in lakh, double-payment and milestone flags, cumulative spend."""
     return stats.installment_series(typed_installments(spark, base_dir))
 
 
 def daily_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily application counts with a centred 7-row rolling mean and the registration phase."""
     return stats.daily_applications(applicants(spark, base_dir))
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of age, income, benefit, installments and amount, the ten lower pairs."""
     return stats.correlation_matrix(applicants(spark, base_dir))
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of headline figures: applicants, rates, grievances and crore paid."""
     return stats.headline_kpis(applicants(spark, base_dir))
 
 
@@ -285,6 +334,7 @@ def clean_installment_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_budget_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the yearly budget rows and write the typed table."""
     out = new_work_dir(spark, "dim_budget")
     typed_budgets(spark, base_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -327,6 +377,7 @@ def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict:
 
 
 def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive record ids 1..N for the distinct beneficiary ids, in byte order."""
     checkpoint_root(spark)
     return etl.record_ids(read_extract(spark, base_dir))
 
@@ -338,14 +389,17 @@ def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_co
 
 
 def unknown_district_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines whose district is not in the dimension, grouped by the spelling that arrived."""
     return etl.unknown_district_report(read_extract(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive lines of each applicant."""
     return etl.status_transitions(read_extract(spark, base_dir))
 
 
 def extract_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract batch: lines, repeats, new applicants, late corrections and key conflicts."""
     return etl.extract_batch_summary(read_extract(spark, base_dir))
 
 
@@ -353,19 +407,23 @@ def extract_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_applicants_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct applicants per district."""
     return monitoring.approx_distinct_applicants_by_district(read_extract(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def approx_income_quantiles_by_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate income deciles and quartiles per division."""
     return monitoring.approx_income_quantiles_by_division(applicants(spark, base_dir))
 
 
 def duplicate_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants linked by shared identity or bank details, grouped into clusters."""
     checkpoint_root(spark)
     return monitoring.duplicate_identity_clusters(applicants(spark, base_dir))
 
 
 def district_reported_vs_observed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each district's reported totals against the applicants observed in the extract."""
     return monitoring.district_reported_vs_observed(applicants(spark, base_dir), read_districts(spark, base_dir))
 
 
@@ -373,8 +431,10 @@ def district_reported_vs_observed(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def payment_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district: applicants whose amount received differs from benefit times installments."""
     return payments.payment_mismatch_report(applicants(spark, base_dir), district_lookup(spark, base_dir))
 
 
 def dual_scheme_overpayment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district: applicants on both schemes still paid the full benefit, and the excess paid."""
     return payments.dual_scheme_overpayment(applicants(spark, base_dir), district_lookup(spark, base_dir))
