@@ -373,7 +373,7 @@ def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict:
     # lines passed on to the typed load.
     root = new_work_dir(spark, "load")
     etl.split_by_outcome(checked).write.mode("overwrite").partitionBy("rejected").parquet(root)
-    return etl.quarantine(spark.read.parquet(root).where("rejected"))
+    return etl.quarantine(spark.read.parquet(f"{root}/rejected=true"))
 
 
 def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
