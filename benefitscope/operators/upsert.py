@@ -10,18 +10,20 @@ table of the next version and only then writes its commit. A run stopped before
 commit leaves the previous version current, and the next run recomputes the same
 version, so no batch is lost or applied twice; replaying a committed batch is a no-op.
 
-Each merge is one shuffle on the key over the current table plus the new lines; the
-winner per key is the line with the greatest ordering tuple.
+Each merge shuffles the current table plus the new lines on the key; the winner per
+key is the line with the greatest ordering tuple.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from benefitscope.operators.latest import latest_per_key
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -90,15 +92,12 @@ def merge_batches(
     previous = read_version(spark, state, version)
     if previous is not None:
         candidates = previous.unionByName(candidates)
-    by_key = Window.partitionBy(key)
-    ranked = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    merged = (
-        candidates.withColumn("_total", F.sum("versions").over(by_key))
-        .withColumn("_pick", F.row_number().over(ranked))
-        .where(F.col("_pick") == 1)
-        .withColumn("versions", F.col("_total"))
-        .drop("_total", "_pick")
-    )
+    # Both halves pre-aggregate per key inside each task before their shuffle (a partial
+    # sum and a partial top-1), so a key with a huge share of the lines stays cheap; the
+    # join then meets one row per key on each side.
+    totals = candidates.groupBy(key).agg(F.sum("versions").alias("_total"))
+    winners = latest_per_key(candidates, [key], order)
+    merged = winners.join(totals, key).withColumn("versions", F.col("_total")).drop("_total")
     nxt = version + 1
     merged.write.mode("overwrite").parquet(f"{state}/table/v={nxt}")
     commit = spark.createDataFrame([(n, nxt) for n in names], f"{batch_col} string, v int")
