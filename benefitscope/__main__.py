@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="benefitscope", description="Run a benefitscope job over landed tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--out", help="write the result as Parquet to this path instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new path instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session() if not _active() else _active()
     df = found[args.job](spark, args.base_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
     return 0

@@ -1,14 +1,17 @@
 """Idempotent, resumable upsert of extract batches into a warehouse table.
 
-State lives in a folder on shared storage as numbered versions:
+State lives in a folder on shared storage:
 
-    <state>/table/v=<n>     the warehouse table after commit n (Parquet)
-    <state>/commits/v=<n>   the batches applied by commit n (Parquet, one row each)
+    <state>/tables/attempt=<id>   the warehouse table written by one merge attempt (Parquet)
+    <state>/commits/attempt=<id>  the commit of that attempt: the batches it applied, its
+                                  version number and its table folder (one small file)
 
-A run reads the newest commit, applies the batches not yet committed, writes the
-table of the next version and only then writes its commit. A run stopped before the
-commit leaves the previous version current, and the next run recomputes the same
-version, so no batch is lost or applied twice; replaying a committed batch is a no-op.
+A run reads the newest commit, applies the batches not yet committed, writes the table
+of the next version into a folder of its own and only then writes its commit. A run
+stopped before its commit leaves the previous version current; the next run writes the
+same version again into a new folder, so no batch is lost or applied twice, and nothing
+is ever overwritten or deleted. Replaying a committed batch is a no-op. One writer at a
+time is assumed.
 
 Each merge shuffles the current table plus the new lines on the key; the winner per
 key is the line with the greatest ordering tuple.
@@ -16,6 +19,7 @@ key is the line with the greatest ordering tuple.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +36,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _commits(spark: SparkSession, state: str) -> DataFrame | None:
+    return _read_or_none(spark, f"{state}/commits")
+
+
 def current_version(spark: SparkSession, state: str) -> int:
-    commits = _read_or_none(spark, f"{state}/commits")
+    commits = _commits(spark, state)
     if commits is None:
         return 0
     row = commits.agg(F.max("v").alias("v")).collect()[0]
@@ -43,11 +51,13 @@ def current_version(spark: SparkSession, state: str) -> int:
 def read_version(spark: SparkSession, state: str, version: int) -> DataFrame | None:
     if version == 0:
         return None
-    return spark.read.parquet(f"{state}/table/v={version}")
+    commits = _commits(spark, state)
+    table_dir = commits.where(F.col("v") == version).select("table_dir").limit(1).collect()[0][0]
+    return spark.read.parquet(table_dir)
 
 
 def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{state}/commits")
+    return _commits(spark, state)
 
 
 def pending_batches(spark: SparkSession, lines: DataFrame, state: str, batch_col: str, time_col: str) -> list[tuple[str, object]]:
@@ -99,9 +109,11 @@ def merge_batches(
     winners = latest_per_key(candidates, [key], order)
     merged = winners.join(totals, key).withColumn("versions", F.col("_total")).drop("_total")
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{state}/table/v={nxt}")
-    commit = spark.createDataFrame([(n, nxt) for n in names], f"{batch_col} string, v int")
-    commit.drop("v").coalesce(1).write.mode("overwrite").parquet(f"{state}/commits/v={nxt}")
+    attempt = uuid.uuid4().hex
+    table_dir = f"{state}/tables/attempt={attempt}"
+    merged.write.mode("errorifexists").parquet(table_dir)
+    commit = spark.createDataFrame([(n, nxt, table_dir) for n in names], f"{batch_col} string, v int, table_dir string")
+    commit.coalesce(1).write.mode("errorifexists").parquet(f"{state}/commits/attempt={attempt}")
     return nxt
 
 

@@ -5,12 +5,14 @@ keyed by beneficiary_id, through `applyInPandasWithState`: only applicants prese
 in a micro-batch are touched, and the state is checkpointed with the stream. When an
 applicant's winning line changes group, the operator emits a retraction (-1) for the
 old group and an insertion (+1) for the new one. `foreachBatch` folds each batch's
-deltas into a snapshot of the (small) counts table, written per batch id, so a
-re-run micro-batch rewrites the same snapshot instead of adding twice.
+deltas into a snapshot of the (small) counts table, written per batch id; a re-run
+micro-batch writes the same snapshot again into a new attempt folder instead of adding
+twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -86,19 +88,16 @@ def track_status_counts(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots = _read(spark, counts_path)
         per = batch.groupBy("district", "application_status").agg(F.sum("delta").alias("applicants"))
-        if snapshots is not None:
-            earlier = snapshots.where(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).collect()[0][0]
-            if last is not None:
-                prev = earlier.where(F.col("batch_id") == last).select("district", "application_status", "applicants")
-                per = prev.unionByName(per).groupBy("district", "application_status").agg(F.sum("applicants").alias("applicants"))
+        prev = _latest_snapshot(spark, counts_path, before=batch_id)
+        if prev is not None:
+            per = prev.unionByName(per).groupBy("district", "application_status").agg(F.sum("applicants").alias("applicants"))
+        # A re-run of this batch writes an identical snapshot into a folder of its own.
         (
             per.where(F.col("applicants") != 0)
             .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{counts_path}/batch_id={batch_id}")
+            .write.mode("errorifexists")
+            .parquet(f"{counts_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
         )
 
     q = (
@@ -111,10 +110,23 @@ def track_status_counts(
     return q
 
 
+def _latest_snapshot(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot (one attempt of the highest batch id, optionally below `before`)."""
+    snaps = _read(spark, counts_path)
+    if snaps is None:
+        return None
+    if before is not None:
+        snaps = snaps.where(F.col("batch_id") < before)
+    row = snaps.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch_id")).limit(1).collect()
+    if not row:
+        return None
+    pick = (F.col("batch_id") == row[0]["batch_id"]) & (F.col("attempt") == row[0]["attempt"])
+    return snaps.where(pick).select("district", "application_status", "applicants")
+
+
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The latest snapshot: one row per (district, status) with at least one applicant."""
-    snaps = spark.read.parquet(counts_path)
-    last = snaps.select(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).where(F.col("applicants") > 0).select(
+    snap = _latest_snapshot(spark, counts_path)
+    return snap.where(F.col("applicants") > 0).select(
         "district", "application_status", F.col("applicants").cast("bigint").alias("applicants")
     )

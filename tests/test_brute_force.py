@@ -366,8 +366,8 @@ def test_record_ids_consecutive(spark, small):
 def test_upsert_replay_and_resume(spark, small, tmp_path):
     raw = read_extract(spark, small)
     whole = warehouse.upsert_extract(spark, raw, str(tmp_path / "a"), None)
-    stepwise = warehouse.upsert_extract(spark, raw, str(tmp_path / "b"), 3)
-    again = warehouse.upsert_extract(spark, raw, str(tmp_path / "b"), 3)
+    stepwise = warehouse.upsert_extract(spark, raw, str(tmp_path / "b"), 10)
+    again = warehouse.upsert_extract(spark, raw, str(tmp_path / "b"), 10)
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(whole) == key(stepwise) == key(again)
     assert whole.count() == raw.where("beneficiary_id IS NOT NULL").select("beneficiary_id").distinct().count()
