@@ -7,7 +7,7 @@ group's members (two grouped aggregates and one join per round). Labels only
 decrease, and the loop stops when no label changes; each round's labels are
 checkpointed to the shared folder so lineage stays short and a lost executor costs
 one round at most. A group holding a third of all rows is reduced by the partial
-aggregate before its shuffle, and its join back is split by adaptive skew handling.
+aggregate before its shuffle, and its join back is salted (see below).
 """
 
 from __future__ import annotations
@@ -16,17 +16,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    memberships: DataFrame,
+    node: str = "node",
+    group: str = "group",
+    max_rounds: int = 100,
+    hot_group_rows: int = 1_000_000,
+    salts: int = 32,
+) -> DataFrame:
     """Label each node with the least node id of its component.
 
     `memberships` has one row per (node, group). Nodes in no group with another node
-    end up alone in their own component.
+    end up alone in their own component. Groups with more than `hot_group_rows` members
+    are salted: their members spread over `salts` keys and their per-group row is copied
+    to each, so handing a group's label back never funnels a hot group into one task.
+    The list of hot groups is broadcast; it holds at most rows / hot_group_rows entries.
     """
     members = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct()
-    labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    hot = (
+        members.groupBy("grp")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .where(F.col("_size") > hot_group_rows)
+        .select("grp", F.sequence(F.lit(0), F.lit(salts - 1)).alias("_salts"))
+    )
+    salted = (
+        members.join(F.broadcast(hot), "grp", "left")
+        .withColumn("salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_salts")
+        .checkpoint()
+    )
+    labels = salted.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        per_group = members.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        pushed = members.join(per_group, "grp").groupBy("node").agg(F.min("glabel").alias("candidate"))
+        per_group = salted.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        spread = per_group.join(F.broadcast(hot), "grp", "left").select(
+            "grp", "glabel", F.explode(F.coalesce(F.col("_salts"), F.array(F.lit(0)))).alias("salt")
+        )
+        pushed = salted.join(spread, ["grp", "salt"]).groupBy("node").agg(F.min("glabel").alias("candidate"))
         updated = (
             labels.join(pushed, "node", "left")
             .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"), (F.col("candidate") < F.col("label")).alias("_changed"))
