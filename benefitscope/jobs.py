@@ -439,3 +439,13 @@ def payment_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def dual_scheme_overpayment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per district: applicants on both schemes still paid the full benefit, and the excess paid."""
     return payments.dual_scheme_overpayment(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def grievance_type_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants with a filed grievance per grievance type, with status and transfer state."""
+    return payments.grievance_type_breakdown(applicants(spark, base_dir))
+
+
+def payment_latency_by_division(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from application to first payment per division: count, mean, quartiles, longest."""
+    return payments.payment_latency_by_division(applicants(spark, base_dir))
