@@ -382,8 +382,9 @@ def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.record_ids(read_extract(spark, base_dir))
 
 
-def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int = 32) -> DataFrame:
-    """Upsert every batch into a fresh warehouse table, a few batches per commit."""
+def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None) -> DataFrame:
+    """Upsert every pending batch into a fresh warehouse table (all in one commit by default:
+    each commit rewrites the table, so fewer commits cost less)."""
     state = new_work_dir(spark, "applicants_warehouse")
     return warehouse.upsert_extract(spark, read_extract(spark, base_dir), state, batches_per_commit)
 
