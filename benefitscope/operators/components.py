@@ -1,13 +1,9 @@
-"""Connected components over shared attribute groups, without building all pairs.
+"""Connected components of a graph given as links, for any length of chain.
 
-Members are linked when they share a group key (for example the same bank account at
-one branch). Instead of emitting every pair inside a group -- quadratic in a large
-group -- each round computes the least label per group and hands it back to the
-group's members (two grouped aggregates and one join per round). Labels only
-decrease, and the loop stops when no label changes; each round's labels are
-checkpointed to the shared folder so lineage stays short and a lost executor costs
-one round at most. A group holding a third of all rows is reduced by the partial
-aggregate before its shuffle, and its join back is salted (see below).
+Each round joins every node's larger neighbours, then its smaller ones, to the least node it
+knows (alternating stars). That halves long chains, so few rounds are needed; they end when a
+round changes nothing. Every round is one grouped minimum, reduced before its shuffle, and an
+inner join, whose hot keys Spark splits. Rounds are checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -15,50 +11,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benefitscope.session import checkpoint_root
 
-def connected_components(
-    memberships: DataFrame,
-    node: str = "node",
-    group: str = "group",
-    max_rounds: int = 100,
-    hot_group_rows: int = 1_000_000,
-    salts: int = 32,
-) -> DataFrame:
-    """Label each node with the least node id of its component.
+SALTS = 32
 
-    `memberships` has one row per (node, group). Nodes in no group with another node
-    end up alone in their own component. Groups with more than `hot_group_rows` members
-    are salted: their members spread over `salts` keys and their per-group row is copied
-    to each, so handing a group's label back never funnels a hot group into one task.
-    The list of hot groups is broadcast; it holds at most rows / hot_group_rows entries.
+
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first())
+
+
+def _to_least(pairs: DataFrame) -> DataFrame:
+    """(u, v, least): every pair with the least of u and its v."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
+    return pairs.join(least, "u")
+
+
+def components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, label) for every node that is linked to another; label is its component's least node.
+
+    Links have no direction; repeated links, links of a node to itself and links with a NULL
+    end add nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    now = links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), F.col(a).isNotNull() & F.col(b).isNotNull())
+    now = now.toDF("low", "high", "whole").where("whole and low < high").select("low", "high").distinct().checkpoint()
+    before, after = None, _signature(now)
+    while before != after:
+        both = now.select(F.col("low").alias("u"), F.col("high").alias("v")).unionByName(now.select(F.col("high").alias("u"), F.col("low").alias("v")))
+        large = _to_least(both).where("v > u").select(F.col("least").alias("low"), F.col("v").alias("high")).distinct()
+        small = _to_least(large.select(F.col("high").alias("u"), F.col("low").alias("v")))
+        now = small.select("least", F.explode(F.array("u", "v")).alias("high")).where("least < high").select(F.col("least").alias("low"), "high").distinct().checkpoint()
+        before, after = after, _signature(now)
+    return now.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(now.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct())
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """Labels each node with the least node of its component; nodes sharing a group are linked.
+
+    Instead of all pairs of a group, each member is linked to the least member of its part of
+    the group, and these to the group's least. Parts are salted, so a group of any size spreads
+    over many tasks. Nodes that share no group are alone in their component.
     """
-    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct()
-    hot = (
-        members.groupBy("grp")
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .where(F.col("_size") > hot_group_rows)
-        .select("grp", F.sequence(F.lit(0), F.lit(salts - 1)).alias("_salts"))
-    )
-    salted = (
-        members.join(F.broadcast(hot), "grp", "left")
-        .withColumn("salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_salts")
-        .checkpoint()
-    )
-    labels = salted.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        per_group = salted.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        spread = per_group.join(F.broadcast(hot), "grp", "left").select(
-            "grp", "glabel", F.explode(F.coalesce(F.col("_salts"), F.array(F.lit(0)))).alias("salt")
-        )
-        pushed = salted.join(spread, ["grp", "salt"]).groupBy("node").agg(F.min("glabel").alias("candidate"))
-        updated = (
-            labels.join(pushed, "node", "left")
-            .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"), (F.col("candidate") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"), F.pmod(F.xxhash64(F.col(node)), F.lit(SALTS)).alias("salt"))
+    parts = members.groupBy("grp", "salt").agg(F.min("node").alias("part"))
+    groups = parts.groupBy("grp").agg(F.min("part").alias("first"))
+    links = members.join(parts, ["grp", "salt"]).select("node", F.col("part").alias("other"))
+    links = links.unionByName(parts.join(groups, "grp").select(F.col("part").alias("node"), F.col("first").alias("other")))
+    labels = components(links, "node", "other")
+    nodes = members.select("node").where("node is not null").distinct()
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
