@@ -1,7 +1,8 @@
 """Scores documents for toxicity categories with a chain of linear classifiers.
 
-The categories are predicted in order. Each model sees which words of a small vocabulary a text
-has, and the probabilities of the categories before it. In training these are out-of-fold
+The categories are predicted in order. Each model sees which word beginnings of a small
+vocabulary a text has, which of them are frequent in it, and the probabilities of the categories
+before it. In training these are out-of-fold
 predictions, so that later models learn from probabilities as good as those they get later.
 
 Training uses a bounded sample of labelled rows; scoring covers every text as a whole.
@@ -9,6 +10,7 @@ Training uses a bounded sample of labelled rows; scoring covers every text as a
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,20 +23,36 @@ from pyspark.sql import functions as F
 from benefitscope.llm.words import ShingleHasher, mix, slices
 from benefitscope.session import new_work_dir
 
-#: Labelled rows that a chain is fitted on, and words that its models know.
-SAMPLE_ROWS, VOCABULARY = 12_000, 256
+#: Labelled rows that a chain is fitted on, and terms that its models know.
+SAMPLE_ROWS, VOCABULARY = 8_000, 160
+#: Lengths of word beginnings; shorter words are terms as a whole. They match inflected forms.
+STEMS = (4, 5, 6)
+#: Share of a text's words from which on a term is frequent. A mark tells frequent terms.
+FREQUENT, MARK = 0.01, "+"
 #: Shingle hashes in so many orders tell near copies in the sample.
 LOOKS = 3
 EDGES = ".,;:!?()\"'"
 FOLDS = 5
 
 
-def terms(text: str | None) -> set[str]:
-    """The distinct words of a text, lower-cased and without punctuation at their edges."""
-    return {w.strip(EDGES) for w in (text or "").lower().split()} - {""}
+def terms(text: str | None, known: frozenset[str] | None = None) -> set[str]:
+    """The distinct word beginnings of a text, lower-cased and without leading punctuation.
 
-
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
+    Frequent ones occur twice at least, and come a second time with MARK. With `known`, other
+    beginnings are left out.
+    """
+    words = Counter((text or "").lower().split())
+    counts: dict[str, int] = defaultdict(int)
+    for word, n in words.items():
+        word = word.strip(EDGES)
+        for stem in {word[:k] for k in STEMS}:
+            if stem and (known is None or stem in known):
+                counts[stem] += n
+    often = max(2, FREQUENT * words.total())
+    return counts.keys() | {t + MARK for t, n in counts.items() if n >= often}
+
+
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int = 25) -> np.ndarray:
     """Logistic regression by Newton steps; the last weight is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
     w = np.zeros(x.shape[1])
@@ -147,12 +165,13 @@ def score(docs: DataFrame, chain: Chain, text: str = "text", limit: float = 0.5)
     """
     names = [f"{k}_{c}" for c in chain.categories for k in ("p", "is")]
     at = {w: i for i, w in enumerate(chain.words)}
+    known = frozenset(w.removesuffix(MARK) for w in chain.words)
 
     @F.pandas_udf("array<double>")
     def rate(texts: pd.Series) -> pd.Series:
         x = np.zeros((len(texts), len(at)), np.float32)
         for i, t in enumerate(texts):
-            x[i, [at[w] for w in terms(t) & at.keys()]] = 1
+            x[i, [at[w] for w in terms(t, known) & at.keys()]] = 1
         return pd.Series(list(chain.probabilities(x)))
 
     kept = [c for c in docs.columns if c not in names or c == text]
