@@ -7,8 +7,8 @@ every member, so only groups that reach the bound are opened, and only then are
 compared.
 
 Signature tokens are the rarest shingles of a set. If two sets are similar enough, few tokens
-of either are missing from the other, so their signatures share at least `floor_` tokens
-(see `signature_size`). Groups come from the matrix itself: each class is compared with one
+of either are missing from the other, so their signatures share a number of tokens that follows
+from their sizes (see `signature_size`). Groups come from the matrix itself: each class is compared with one
 class with which it shares most signature tokens, and linked classes form a group.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitscope.llm.words import ShingleHasher, mix, slices
@@ -34,16 +34,22 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def signature_size(n: np.ndarray | int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens a set of size n puts into its signature, and the least two must share.
+    """How many tokens a set of size n puts into its signature, and how many of them are early.
 
-    A similar set lacks at most n - ceil(n * percent / 100) of its tokens. In an order common
-    to all sets, the signature that ends first lies within the range of the other one. So all
-    its tokens but those missing are in both.
+    A set lacks at most n - ceil(n * percent / 100) tokens of a similar one, and at most
+    n - ceil(2 * n * percent / (100 + percent)) if the other isn't smaller. In an order common
+    to all sets, the early tokens of the smaller set and the signature of the larger one
+    overlap, save for those missing: `least_shared` tokens are in both.
     """
     n = np.asarray(n, np.int64)
-    missing = n - -(-n * percent // 100)
-    size = np.minimum(n, missing + 1 + (n * EXTRA).astype(np.int64))
-    return size, size - missing
+    more = 1 + (n * EXTRA).astype(np.int64)
+    missing, early_missing = n + (-n * percent) // 100, n + (-2 * n * percent) // (100 + percent)
+    return np.minimum(n, missing + more), np.minimum(n, early_missing + more)
+
+
+def least_shared(n: str, other: str) -> Column:
+    """The least number of tokens that the signatures of similar sets of these sizes share."""
+    return 1 + F.floor(F.least(n, other) * EXTRA)
 
 
 def class_of(tokens: np.ndarray) -> int:
@@ -94,63 +100,74 @@ def _bucket_counts(summaries: DataFrame) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, text: str, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(token, class, floor) for the rarest tokens of each set; copies in one task count once."""
+    """(token, class, n, early) for the rarest tokens of each set; copies in one task count once."""
     counts = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = ShingleHasher(width), set()
         for batch in batches:
             for _, raw in slices(batch.column("body")):
-                tokens, classes, floors, sizes = [], [], [], []
+                tokens, classes, counted, sizes, early = [], [], [], [], []
                 for s in hasher(raw):
                     if not len(s) or (c := class_of(s)) in seen:
                         continue
                     seen.add(c)
-                    size, floor = signature_size(len(s), percent)
+                    size, first = map(int, signature_size(len(s), percent))
                     tokens.append(s[np.argsort(counts.value[_bucket(s)], kind="stable")[:size]])
                     classes.append(c)
-                    floors.append(int(floor))
-                    sizes.append(int(size))
+                    counted.append(len(s))
+                    sizes.append(size)
+                    early.append(np.arange(size) < first)
                 if tokens:
-                    columns = np.concatenate(tokens).astype(np.int64), np.repeat(np.array(classes, np.int64), sizes), np.repeat(np.array(floors, np.int32), sizes)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "class", "floor"])
+                    columns = np.concatenate(tokens).astype(np.int64), np.repeat(np.array(classes, np.int64), sizes), np.repeat(np.array(counted, np.int32), sizes), np.concatenate(early)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "class", "n", "early"])
 
-    return docs.select(F.col(text).cast("string").alias("body")).mapInArrow(sign, "token long, class long, floor int")
+    return docs.select(F.col(text).cast("string").alias("body")).mapInArrow(sign, "token long, class long, n int, early boolean")
 
 
 def _shared(signatures: DataFrame) -> DataFrame:
-    """The signature tokens that several classes have, each row with the token's least class.
+    """The signature tokens that several classes have.
 
     Rows stream through each task in the order of their tokens, so a common token takes no
     memory.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # token, class, floor and leader's class and floor; whether the row was sent
+        last, sent = None, False  # the last row, and whether it was passed on
         for batch in batches:
-            token, cls, floor = (batch.column(i).to_numpy() for i in range(3))
-            if not len(token):
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            if not len(columns[0]):
                 continue
             if last is not None:
-                token, cls, floor = (np.append(v, c).astype(c.dtype) for v, c in zip(last[:3], (token, cls, floor), strict=True))
+                columns = [np.append(np.array([v], c.dtype), c) for v, c in zip(last, columns, strict=True)]
+            token, cls = columns[:2]
             fresh = np.append(True, (token[1:] != token[:-1]) | (cls[1:] != cls[:-1]))
-            token, cls, floor = token[fresh], cls[fresh], floor[fresh]
-            first = np.append(True, token[1:] != token[:-1])
-            start = np.maximum.accumulate(np.where(first, np.arange(len(token)), 0))
-            leader, leader_floor = cls[start], floor[start]
-            if last is not None:
-                same = start == 0
-                leader, leader_floor = np.where(same, last[3], leader), np.where(same, last[4], leader_floor).astype(np.int32)
-            several = ~first | np.append(~first[1:], False)
-            if last is not None:
-                several[0] = not last[5] and len(token) > 1 and not first[1]
-            sent = bool(several[-1]) or (len(token) == 1 and last is not None and last[5])
-            last = (token[-1], cls[-1], floor[-1], leader[-1], leader_floor[-1], sent)
+            columns = [c[fresh] for c in columns]
+            again = columns[0][1:] == columns[0][:-1]
+            several = np.append(False, again) | np.append(again, False)
+            last, was_sent = [c[-1] for c in columns], sent
+            sent = bool(several[-1]) or (sent and len(several) == 1)
+            several[0] &= not was_sent
             if several.any():
-                yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in (token, cls, floor, leader, leader_floor)], names=["token", "class", "floor", "leader", "leader_floor"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in columns], names=batch.schema.names)
 
     ordered = signatures.repartition("token").sortWithinPartitions("token", "class")
-    return ordered.mapInArrow(runs, "token long, class long, floor int, leader long, leader_floor int")
+    return ordered.mapInArrow(runs, signatures.schema)
+
+
+def _led(shared: DataFrame, percent: int) -> DataFrame:
+    """Each class with the leader that it shares most signature tokens with.
+
+    A token's leader is the class with the fewest tokens of its own: an original rather than
+    one of its edited copies.
+    """
+    n = F.col("n")
+    size = F.least(n, n + F.floor(-n * percent / 100) + 1 + F.floor(n * EXTRA))
+    own = shared.groupBy("class", "n").agg(F.count("*").alias("met")).select("class", (size - F.col("met")).alias("own"))
+    ranked = shared.join(own, "class").select("token", "n", F.struct("own", "class", "n").alias("rank"))
+    leaders = ranked.groupBy("token").agg(F.min("rank").alias("leader"))
+    pairs = ranked.join(leaders, "token").where("rank != leader").groupBy(F.col("rank.class").alias("a"), F.col("leader.class").alias("b"), "n", F.col("leader.n").alias("m")).agg(F.count("*").alias("shared"))
+    return pairs.where(F.col("shared") >= least_shared("n", "m")).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
 
 
 def _sets(docs: DataFrame, key: str, text: str, width: int, keys: DataFrame) -> DataFrame:
@@ -196,22 +213,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, t
 def _in_other_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of classes of different groups that may be similar, through the token-group matrix.
 
-    The smaller of two groups asks, the larger one is opened if its token union holds enough of
-    the asking class's signature.
+    Of two classes, the smaller one asks, with its early tokens. A group is opened if its token
+    union holds enough of them. Classes with too few tokens in other groups are left out first.
     """
-    placed = shared.select("token", "class", "floor").join(groups, "class", "left")
-    placed = placed.select("token", "class", "floor", F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("label", "class").alias("label")).alias("grp"))
+    placed = shared.select("token", "class", "n", "early").join(groups, "class", "left").withColumn("grp", F.coalesce("label", "class")).drop("label")
     mixed = placed.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("token")
     path = new_work_dir(shared.sparkSession, "token-groups")
     placed.join(mixed, "token").write.parquet(path)
     placed = shared.sparkSession.read.parquet(path)
-    matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(F.min("floor").alias("other_floor"))
-    overlap = placed.join(matrix, "token").where("grp < other").groupBy("class", "other").agg(F.count("*").alias("n"), F.min(F.least("floor", "other_floor")).alias("bound"))
-    opened = overlap.where("n >= bound").select("class", "other")
-    asking = placed.select("token", F.col("class"), F.col("floor")).join(opened, "class").toDF("a", "token", "a_floor", "other")
-    members = placed.select("token", F.col("grp").alias("other"), F.col("class").alias("b"), F.col("floor").alias("b_floor"))
-    met = asking.join(members, ["token", "other"]).groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("a_floor", "b_floor")).alias("bound"))
-    return met.where("n >= bound").select("a", "b")
+    enough = placed.groupBy("class", "n").agg(F.count("*").alias("tokens"), F.count_if("early").alias("early_tokens"))
+    asks = enough.where(F.col("early_tokens") >= least_shared("n", "n")).select("class")
+    asking = placed.where("early").join(asks, "class")
+    matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(F.max("n").alias("largest"))
+    overlap = asking.join(matrix, "token").where("grp != other and n <= largest").groupBy("class", "other", "n").agg(F.count("*").alias("shared"))
+    opened = overlap.where(F.col("shared") >= least_shared("n", "n")).select("class", "other")
+    left = asking.select("token", "class", "n").join(opened, "class").toDF("a", "token", "a_n", "other")
+    right = placed.select("token", F.col("grp").alias("other"), F.col("class").alias("b"), F.col("n").alias("b_n"))
+    met = left.join(right, ["token", "other"]).where("a_n < b_n or a_n = b_n and a < b").groupBy("a", "b", "a_n").agg(F.count("*").alias("shared"))
+    return met.where(F.col("shared") >= least_shared("a_n", "a_n")).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -233,15 +252,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     _shared(_signatures(docs, text, width, percent, _bucket_counts(summaries))).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
-    led = shared.where("class != leader").groupBy("class", "leader").agg(F.count("*").alias("n"), F.min(F.least("floor", "leader_floor")).alias("bound"))
-    best = led.where("n >= bound").groupBy("class").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("class").alias("a"), "b")
-    best.write.parquet(f"{path}/pairs")
+    _led(shared, percent).write.parquet(f"{path}/pairs")
     verify = lambda pairs: _verified(pairs, docs, classes, key, text, width, percent)
     verify(spark.read.parquet(f"{path}/pairs")).write.parquet(f"{path}/links/step=1")
 
     labels = components(spark.read.parquet(f"{path}/links/step=1"), "a", "b")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
-    groups = labels.join(sizes, "label").select(F.col("node").alias("class"), "label", "members")
+    groups = labels.withColumnRenamed("node", "class")
     _in_other_groups(shared, groups).write.parquet(f"{path}/other_pairs")
     verify(spark.read.parquet(f"{path}/other_pairs")).write.parquet(f"{path}/links/step=2")
 
