@@ -27,6 +27,7 @@ from benefitscope.functions.parsing import (
     int_text,
     is_bad_number,
     iso_date_text,
+    known_date,
     percent_text,
     trimmed,
     utc_date,
@@ -37,7 +38,7 @@ __all__ = [
     "age_group", "blank_to_null", "canonical", "canonical_column", "count_if", "date_text", "decimal_text",
     "fiscal_year", "fiscal_year_start", "income_band", "int_div", "int_mean", "int_text", "is_active",
     "is_bad_number", "is_dbt_failed", "is_dbt_success", "is_ekyc_completed", "is_fraud", "is_label", "is_no",
-    "is_status", "is_suspended", "is_yes", "iso_date_text", "month_class", "month_label", "norm", "pct",
+    "is_status", "is_suspended", "is_yes", "iso_date_text", "known_date", "month_class", "month_label", "norm", "pct",
     "percent_text", "ratio", "round_half_up", "scaled", "service_flag", "share", "starts_with",
     "suspension_category", "to_crore", "to_lakh", "trimmed", "utc_date", "whole_number_text",
 ]

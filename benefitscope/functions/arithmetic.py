@@ -17,8 +17,8 @@ from benefitscope.functions.parsing import col_
 
 def int_div(x: Column, y: Column) -> Column:
     """Exact integer division of longs, truncated toward zero (NULL when y is 0)."""
-    x, y = x.cast("long"), y.cast("long")
-    whole = (x - (x % y)).cast("decimal(38,0)") / y.cast("decimal(38,0)")
+    x, y = x.cast("decimal(38,0)"), y.cast("decimal(38,0)")
+    whole = (x - (x % y)).cast("decimal(38,0)") / y
     return F.when(y != 0, whole.cast("long"))
 
 
@@ -27,7 +27,8 @@ def pct(a: str | Column, b: str | Column, scale: int, precision: int = 5) -> Col
 
     The sign of a negative rate is kept and its magnitude rounded. NULL when b is 0 or NULL.
     """
-    a, b = col_(a).cast("long"), col_(b).cast("long")
+    # Wide decimals: sums of rupees times the factor pass the range of a long.
+    a, b = col_(a).cast("decimal(20,0)"), col_(b).cast("decimal(20,0)")
     factor = 10 ** (scale + 2)
     mag = int_div(F.abs(a) * F.lit(2 * factor) + F.abs(b), F.lit(2) * F.abs(b))
     signed = F.when((a < 0) != (b < 0), -mag).otherwise(mag)

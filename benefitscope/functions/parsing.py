@@ -50,6 +50,11 @@ def date_text(c: str | Column) -> Column:
     return F.coalesce(*[F.when(t.rlike(rx), F.try_to_date(t, fmt)) for rx, fmt in DATE_FORMATS])
 
 
+def known_date(c: str | Column) -> Column:
+    """A date as in `date_text`; 1900-01-01 stands for an unknown one and gives NULL."""
+    return F.nullif(date_text(c), F.lit("1900-01-01").cast("date"))
+
+
 def iso_date_text(c: str | Column) -> Column:
     """A date written yyyy-MM-dd only."""
     rx, fmt = DATE_FORMATS[0]

@@ -371,9 +371,23 @@ def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict:
         etl.ensure_no_rejects(etl.quarantine(checked))
     # One pass writes both outcomes: rejected=true is the quarantine, rejected=false the
     # lines passed on to the typed load.
-    root = new_work_dir(spark, "load")
-    etl.split_by_outcome(checked).write.mode("overwrite").partitionBy("rejected").parquet(root)
-    return etl.quarantine(spark.read.parquet(f"{root}/rejected=true"))
+    return etl.quarantine(_write_checked(spark, checked))
+
+
+def _write_checked(spark: SparkSession, checked: DataFrame) -> DataFrame:
+    """Writes checked lines, rejected and accepted ones apart, and reads both back."""
+    outcome, root = etl.split_by_outcome(checked), new_work_dir(spark, "load")
+    outcome.write.partitionBy("rejected").parquet(root)
+    return spark.read.schema(outcome.schema).parquet(root)
+
+
+def build_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check every landed line, type the accepted ones and write one row per applicant."""
+    districts = district_lookup(spark, base_dir)
+    lines = _write_checked(spark, etl.rule_checks(etl.without_blanks(read_extract(spark, base_dir)), districts))
+    path = new_work_dir(spark, "fact_beneficiaries")
+    etl.fact_table(etl.accepted(lines), districts).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,10 +396,13 @@ def assign_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.record_ids(read_extract(spark, base_dir))
 
 
-def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None) -> DataFrame:
-    """Upsert every pending batch into a fresh warehouse table (all in one commit by default:
-    each commit rewrites the table, so fewer commits cost less)."""
-    state = new_work_dir(spark, "applicants_warehouse")
+def merge_extract_corrections(spark: SparkSession, base_dir: str, batches_per_commit: int | None = None, state: str | None = None) -> DataFrame:
+    """Upsert all unseen lines into the warehouse table kept in the folder `state`.
+
+    A stopped run goes on when called with the same folder; without one, the table is new.
+    By default all lines go into one commit: each commit rewrites the table.
+    """
+    state = state or new_work_dir(spark, "applicants_warehouse")
     return warehouse.upsert_extract(spark, read_extract(spark, base_dir), state, batches_per_commit)
 
 
@@ -424,6 +441,12 @@ def duplicate_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame
     return monitoring.duplicate_identity_clusters(applicants(spark, base_dir))
 
 
+def duplicate_identity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cluster of linked applicants: its districts, statuses and money paid."""
+    checkpoint_root(spark)
+    return monitoring.duplicate_identity_report(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
 def district_reported_vs_observed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each district's reported totals against the applicants observed in the extract."""
     return monitoring.district_reported_vs_observed(applicants(spark, base_dir), read_districts(spark, base_dir))

@@ -3,14 +3,16 @@
 State lives in a folder on shared storage:
 
     <state>/tables/attempt=<id>   the warehouse table written by one merge attempt (Parquet)
-    <state>/commits/attempt=<id>  the commit of that attempt: the batches it applied, its
-                                  version number and its table folder (one small file)
+    <state>/lines/attempt=<id>    the keys of the lines that the attempt applied
+    <state>/commits/attempt=<id>  the commit of that attempt: its version number and its
+                                  folders (one small file)
 
-A run reads the newest commit, applies the batches not yet committed, writes the table
-of the next version into a folder of its own and only then writes its commit. A run
+A run reads the newest commit, applies the lines that no commit has applied, writes the table
+of the next version into a folder of its own and only then writes its commit. Lines that land
+later in a batch already applied are new lines like others. A run
 stopped before its commit leaves the previous version current; the next run writes the
 same version again into a new folder, so no batch is lost or applied twice, and nothing
-is ever overwritten or deleted. Replaying a committed batch is a no-op. One writer at a
+is ever overwritten or deleted. Replaying applied lines is a no-op. One writer at a
 time is assumed.
 
 Each merge shuffles the current table plus the new lines on the key; the winner per
@@ -52,21 +54,19 @@ def read_version(spark: SparkSession, state: str, version: int) -> DataFrame | N
     if version == 0:
         return None
     commits = _commits(spark, state)
-    table_dir = commits.where(F.col("v") == version).select("table_dir").limit(1).collect()[0][0]
+    # A run stopped after its commit was written may be followed by one of the same version.
+    table_dir = commits.where(F.col("v") == version).agg(F.max("table_dir")).collect()[0][0]
     return spark.read.parquet(table_dir)
 
 
-def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
-    return _commits(spark, state)
-
-
-def pending_batches(spark: SparkSession, lines: DataFrame, state: str, batch_col: str, time_col: str) -> list[tuple[str, object]]:
-    """Batches present in `lines` but not committed, oldest first (one row per batch)."""
-    batches = lines.groupBy(batch_col).agg(F.min(time_col).alias("_at"))
-    done = committed_batches(spark, state)
-    if done is not None:
-        batches = batches.join(done.select(batch_col), batch_col, "left_anti")
-    return [(r[batch_col], r["_at"]) for r in batches.orderBy("_at", batch_col).collect()]
+def unseen_lines(spark: SparkSession, lines: DataFrame, state: str, line_cols: Sequence[str]) -> DataFrame:
+    """The distinct lines that no committed attempt has applied."""
+    lines = lines.dropDuplicates(list(line_cols))
+    commits = _commits(spark, state)
+    if commits is None:
+        return lines
+    applied = [r["lines_dir"] for r in commits.select("lines_dir").distinct().collect()]
+    return lines.join(spark.read.parquet(*applied), list(line_cols), "left_anti")
 
 
 def merge_batches(
@@ -81,23 +81,24 @@ def merge_batches(
     line_cols: Sequence[str] = ("extract_file", "line_no"),
     max_batches: int | None = None,
 ) -> int:
-    """Apply pending batches (oldest first, at most `max_batches`) and commit; returns the version.
+    """Apply unseen lines, of the `max_batches` oldest batches that have any; returns the version.
 
     `project` maps landed lines to the warehouse columns (key and order columns kept).
     The table keeps a `versions` column: distinct lines seen per key.
     """
     version = current_version(spark, state)
-    pending = pending_batches(spark, lines, state, batch_col, time_col)
+    fresh = unseen_lines(spark, lines, state, line_cols)
     if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
+        oldest = fresh.groupBy(batch_col).agg(F.min(time_col).alias("_at")).orderBy("_at", batch_col).limit(max_batches)
+        fresh = fresh.join(F.broadcast(oldest.select(batch_col)), batch_col, "left_semi")
+    attempt = uuid.uuid4().hex
+    lines_dir, table_dir = f"{state}/lines/attempt={attempt}", f"{state}/tables/attempt={attempt}"
+    fresh.select(*line_cols).write.mode("errorifexists").parquet(lines_dir)
+    applied = spark.read.schema(fresh.select(*line_cols).schema).parquet(lines_dir)
+    if applied.isEmpty():
         return version
-    names = [p[0] for p in pending]
-    new_lines = (
-        lines.where(F.col(batch_col).isin(names))
-        .dropDuplicates(list(line_cols))
-        .where(F.col(key).isNotNull())
-    )
+    # The lines as recorded: what lands meanwhile waits for the next run.
+    new_lines = lines.dropDuplicates(list(line_cols)).join(applied, list(line_cols), "left_semi").where(F.col(key).isNotNull())
     candidates = project(new_lines).withColumn("versions", F.lit(1).cast("bigint"))
     previous = read_version(spark, state, version)
     if previous is not None:
@@ -108,13 +109,10 @@ def merge_batches(
     totals = candidates.groupBy(key).agg(F.sum("versions").alias("_total"))
     winners = latest_per_key(candidates, [key], order)
     merged = winners.join(totals, key).withColumn("versions", F.col("_total")).drop("_total")
-    nxt = version + 1
-    attempt = uuid.uuid4().hex
-    table_dir = f"{state}/tables/attempt={attempt}"
     merged.write.mode("errorifexists").parquet(table_dir)
-    commit = spark.createDataFrame([(n, nxt, table_dir) for n in names], f"{batch_col} string, v int, table_dir string")
+    commit = spark.createDataFrame([(version + 1, table_dir, lines_dir)], "v int, table_dir string, lines_dir string")
     commit.coalesce(1).write.mode("errorifexists").parquet(f"{state}/commits/attempt={attempt}")
-    return nxt
+    return version + 1
 
 
 def merge_all(spark: SparkSession, lines: DataFrame, state: str, batches_per_commit: int | None = None, **kw) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benefitscope import config
 from benefitscope.functions import int_text, norm, pct, trimmed
 from benefitscope.operators.components import connected_components
 from benefitscope.plans import common as c
@@ -76,6 +77,25 @@ def duplicate_identity_clusters(applicants: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_identity_report(applicants: DataFrame, district_names: DataFrame) -> DataFrame:
+    """One row per cluster of linked applicants, to size suspected duplicate registrations.
+
+    Districts take the spelling of `district_names`; unknown ones are in upper case.
+    """
+    clusters = duplicate_identity_clusters(applicants).select("beneficiary_id", "cluster_id")
+    spelling = district_names.select("district_key", F.col("dim_district").alias("_known"))
+    members = applicants.withColumn("district_key", norm("district")).join(spelling, "district_key", "left").join(clusters, "beneficiary_id")
+    district = F.when(F.col("district_key") != "", F.coalesce("_known", F.upper(trimmed("district"))))
+    return members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("applicants"),
+        F.array_sort(F.collect_set(district)).alias("districts"),
+        c.active_n().cast("bigint").alias("active"),
+        c.suspended_n().cast("bigint").alias("suspended"),
+        c.status_n(config.STATUS_PENDING_APPROVAL).cast("bigint").alias("pending_approval"),
+        F.coalesce(F.sum(int_text("total_amount_received_rs", "bigint")), F.lit(0)).cast("bigint").alias("total_received_rs"),
+    )
+
+
 def district_reported_vs_observed(applicants: DataFrame, districts: DataFrame) -> DataFrame:
     """Each district's reported totals against the applicants observed in the extract."""
     observed = (

@@ -20,6 +20,7 @@ from benefitscope.functions import (
     is_dbt_failed,
     is_suspended,
     is_yes,
+    known_date,
     pct,
     trimmed,
 )
@@ -79,7 +80,7 @@ def grievance_type_breakdown(applicants: DataFrame) -> DataFrame:
 
 def payment_latency_by_division(applicants: DataFrame) -> DataFrame:
     """Days from application to first payment per division: count, mean, quartiles, longest."""
-    days = F.date_diff(date_text("first_payment_date"), date_text("application_date"))
+    days = F.date_diff(known_date("first_payment_date"), date_text("application_date"))
     paid = applicants.select(trimmed("division").alias("division"), days.alias("days")).where(F.col("days").isNotNull())
     # Count per (division, days) first: the quartiles then run over distinct day counts.
     freq = paid.groupBy("division", "days").agg(F.count(F.lit(1)).alias("_f"))

@@ -166,5 +166,13 @@ def raise_fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoin
 
 
 def alert_table(spark: SparkSession, alerts: str) -> DataFrame:
-    return spark.read.parquet(alerts).select("extract_file", "line_no", "alert_type", "beneficiary_id", "district", "extracted_at")
+    """All alerts raised so far; no rows if no line has raised one yet."""
+    schema = "extract_file string, line_no bigint, alert_type string, beneficiary_id string, district string, extracted_at timestamp"
+    try:
+        found = spark.read.parquet(alerts)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return found.select("extract_file", "line_no", "alert_type", "beneficiary_id", "district", "extracted_at")
 
