@@ -31,6 +31,8 @@ BUCKET_BITS, CHUNKS = 20, 64
 EXTRA = 0.05
 #: Class keys that may be broadcast, 8 bytes each; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+#: Sets of a group, and sets compared with them, that one task holds at a time.
+BLOCK_SETS = 256
 
 
 def signature_size(n: np.ndarray | int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,33 +187,76 @@ def _sets(docs: DataFrame, key: str, text: str, width: int, keys: DataFrame) ->
     return chosen.select("body").mapInArrow(read, "class long, tokens binary").dropDuplicates(["class"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+def _sets_of(wanted: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, width: int) -> DataFrame:
+    """(class, tokens) of the wanted classes, written to the shared work folder."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "shingle-sets")
+    wanted.distinct().join(classes, "class").select("first_key").distinct().write.parquet(f"{path}/keys")
+    _sets(docs, key, text, width, spark.read.parquet(f"{path}/keys")).write.parquet(f"{path}/sets")
+    return spark.read.parquet(f"{path}/sets")
+
+
+def _verified(pairs: DataFrame, sets_of, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), "<u8") for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(v.as_buffer(), "<u8") for v in (x, y)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    spark = docs.sparkSession
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("first_key").distinct()
-    path = new_work_dir(spark, "shingle-sets")
-    needed.write.parquet(f"{path}/keys")
-    sets = _sets(docs, key, text, width, spark.read.parquet(f"{path}/keys"))
-    sets.write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("class")))
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _in_other_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes of different groups that may be similar, through the token-group matrix.
+def _opened(asking: DataFrame, members: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Compares asking classes (class, other) with the members (class, other) of opened groups.
+
+    A group's members are linked already, so one link for each asking class and block tells
+    all. Groups and those who ask them are split into blocks of bounded size, and each task
+    compares one block of each.
+    """
+
+    def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(queries) and len(block):
+            ids, sets = block.column("class").to_numpy(), [np.frombuffer(t.as_buffer(), "<u8") for t in block.column("tokens")]
+            sizes = np.array([len(t) for t in sets])
+            tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(tokens, kind="stable")
+            tokens, owners = tokens[order], owners[order]
+            for a, x in zip(queries.column("class").to_pylist(), queries.column("tokens"), strict=True):
+                x = np.frombuffer(x.as_buffer(), "<u8")
+                first, times = np.searchsorted(tokens, x), np.searchsorted(tokens, x, side="right")
+                times -= first
+                at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                common = np.bincount(owners[at], minlength=len(sets))
+                near = np.flatnonzero(100 * common >= percent * (len(x) + sizes - common))
+                if len(near):
+                    found.append((a, int(ids[near[0]])))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+
+    sets = sets_of(asking.select("class").unionByName(members.select("class")))
+    count = lambda rows, name: rows.groupBy("other").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias(name))
+    sizes = count(asking, "parts").join(count(members, "blocks"), "other")
+    number = lambda most: F.pmod(F.xxhash64("class"), F.col(most)).cast("int")
+    every = lambda most: F.explode(F.sequence(F.lit(0), F.col(most) - 1))
+    left = asking.join(sizes, "other").select("other", "class", number("parts").alias("part"), every("blocks").alias("block"))
+    right = members.join(sizes, "other").select("other", "class", every("parts").alias("part"), number("blocks").alias("block"))
+    keys = ["other", "part", "block"]
+    # New names tell the two sides' columns apart, as both come from the same tables.
+    left, right = (side.join(sets, "class").select(*keys, "class", "tokens") for side in (left, right))
+    right = right.toDF(*right.columns)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long")
+
+
+def _in_other_groups(shared: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classes that may be similar to one of another group, and the members of these groups.
 
     Of two classes, the smaller one asks, with its early tokens. A group is opened if its token
     union holds enough of them. Classes with too few tokens in other groups are left out first.
@@ -227,10 +272,10 @@ def _in_other_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(F.max("n").alias("largest"))
     overlap = asking.join(matrix, "token").where("grp != other and n <= largest").groupBy("class", "other", "n").agg(F.count("*").alias("shared"))
     opened = overlap.where(F.col("shared") >= least_shared("n", "n")).select("class", "other")
-    left = asking.select("token", "class", "n").join(opened, "class").toDF("a", "token", "a_n", "other")
-    right = placed.select("token", F.col("grp").alias("other"), F.col("class").alias("b"), F.col("n").alias("b_n"))
-    met = left.join(right, ["token", "other"]).where("a_n < b_n or a_n = b_n and a < b").groupBy("a", "b", "a_n").agg(F.count("*").alias("shared"))
-    return met.where(F.col("shared") >= least_shared("a_n", "a_n")).select("a", "b")
+    opened.write.parquet(f"{path}-opened")
+    opened = shared.sparkSession.read.parquet(f"{path}-opened")
+    members = placed.select("class", F.col("grp").alias("other")).distinct().join(opened.select("other").distinct(), "other", "left_semi")
+    return opened, members.select("class", "other")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -253,13 +298,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     _shared(_signatures(docs, text, width, percent, _bucket_counts(summaries))).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     _led(shared, percent).write.parquet(f"{path}/pairs")
-    verify = lambda pairs: _verified(pairs, docs, classes, key, text, width, percent)
-    verify(spark.read.parquet(f"{path}/pairs")).write.parquet(f"{path}/links/step=1")
+    sets_of = lambda wanted: _sets_of(wanted, docs, classes, key, text, width)
+    _verified(spark.read.parquet(f"{path}/pairs"), sets_of, percent).write.parquet(f"{path}/links/step=1")
 
     labels = components(spark.read.parquet(f"{path}/links/step=1"), "a", "b")
     groups = labels.withColumnRenamed("node", "class")
-    _in_other_groups(shared, groups).write.parquet(f"{path}/other_pairs")
-    verify(spark.read.parquet(f"{path}/other_pairs")).write.parquet(f"{path}/links/step=2")
+    _opened(*_in_other_groups(shared, groups), sets_of, percent).write.parquet(f"{path}/links/step=2")
 
     labels = components(spark.read.parquet(f"{path}/links").select("a", "b"), "a", "b")
     named = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select("class", "first_key", F.coalesce("label", "class").alias("label"))
