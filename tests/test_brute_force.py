@@ -186,13 +186,11 @@ def test_identity_clusters_chain_through_both_links(spark):
 def test_hot_groups_are_salted_without_changing_components(spark):
     from benefitscope.operators.components import connected_components
 
-    # A made-up hot group of 50 members (above a tiny threshold) plus a chain into it.
+    # A made-up group of 50 members, which spreads over all salts, plus a chain into it.
     rows = [(f"n{i:03d}", "hot") for i in range(50)] + [("n049", "g1"), ("x1", "g1"), ("x1", "g2"), ("x2", "g2"), ("y", "g3")]
     df = spark.createDataFrame(rows, "node string, group string")
-    plain = {r.node: r.label for r in connected_components(df).collect()}
-    salted = {r.node: r.label for r in connected_components(df, hot_group_rows=10, salts=4).collect()}
-    assert plain == salted
-    assert {salted["x2"], salted["n000"]} == {"n000"} and salted["y"] == "y"
+    labels = {r.node: r.label for r in connected_components(df).collect()}
+    assert labels == {n: "n000" for n in [*(f"n{i:03d}" for i in range(50)), "x1", "x2"]} | {"y": "y"}
 
 
 def made_up_lines(spark):
