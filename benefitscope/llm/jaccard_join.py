@@ -8,8 +8,10 @@ compared.
 
 Signature tokens are the rarest shingles of a set. If two sets are similar enough, few tokens
 of either are missing from the other, so their signatures share a number of tokens that follows
-from their sizes (see `signature_size`). Groups come from the matrix itself: each class is compared with one
-class with which it shares most signature tokens, and linked classes form a group.
+from their sizes (see `signature_size`). Groups come from the matrix itself: each class is
+compared with one class with which it shares most signature tokens. Linked classes form a group,
+and a class that its leader isn't similar enough to joins the leader's group all the same. So a
+cloud of texts that fall just short of the limit is one group rather than many.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def signature_size(n: np.ndarray | int, percent: int) -> tuple[np.ndarray, np.nd
     return np.minimum(n, missing + more), np.minimum(n, early_missing + more)
 
 
-def least_shared(n: str, other: str) -> Column:
+def least_shared(n: str, other: str | Column) -> Column:
     """The least number of tokens that the signatures of similar sets of these sizes share."""
     return 1 + F.floor(F.least(n, other) * EXTRA)
 
@@ -158,10 +160,11 @@ def _shared(signatures: DataFrame) -> DataFrame:
 
 
 def _led(shared: DataFrame, percent: int) -> DataFrame:
-    """Each class with the leader that it shares most signature tokens with.
+    """Each class `a` with the leader `b` that it shares most signature tokens with.
 
     A token's leader is the class with the fewest tokens of its own: an original rather than
-    one of its edited copies.
+    one of its edited copies. `likely` tells whether the two share enough tokens to be similar;
+    leaders that share a single token are left out otherwise.
     """
     n = F.col("n")
     size = F.least(n, n + F.floor(-n * percent / 100) + 1 + F.floor(n * EXTRA))
@@ -169,7 +172,8 @@ def _led(shared: DataFrame, percent: int) -> DataFrame:
     ranked = shared.join(own, "class").select("token", "n", F.struct("own", "class", "n").alias("rank"))
     leaders = ranked.groupBy("token").agg(F.min("rank").alias("leader"))
     pairs = ranked.join(leaders, "token").where("rank != leader").groupBy(F.col("rank.class").alias("a"), F.col("leader.class").alias("b"), "n", F.col("leader.n").alias("m")).agg(F.count("*").alias("shared"))
-    return pairs.where(F.col("shared") >= least_shared("n", "m")).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    best = F.max(F.struct((F.col("shared") >= least_shared("n", "m")).alias("likely"), "shared", "b")).alias("best")
+    return pairs.groupBy("a").agg(best).where("best.likely or best.shared > 1").select("a", "best.b", "best.likely")
 
 
 def _sets(docs: DataFrame, key: str, text: str, width: int, keys: DataFrame) -> DataFrame:
@@ -215,17 +219,18 @@ def _verified(pairs: DataFrame, sets_of, percent: int) -> DataFrame:
 
 
 def _opened(asking: DataFrame, members: DataFrame, sets_of, percent: int) -> DataFrame:
-    """Compares asking classes (class, other) with the members (class, other) of opened groups.
+    """Compares asking classes (class, other) with the members (class, other, label) of opened groups.
 
-    A group's members are linked already, so one link for each asking class and block tells
-    all. Groups and those who ask them are split into blocks of bounded size, and each task
-    compares one block of each.
+    Members with equal labels are linked already. Each task returns only links that join parts
+    not yet joined, so their number is at most that of the sets it holds. Groups and those who
+    ask them are split into blocks of bounded size, and each task compares one block of each.
     """
 
     def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if len(queries) and len(block):
             ids, sets = block.column("class").to_numpy(), [np.frombuffer(t.as_buffer(), "<u8") for t in block.column("tokens")]
+            part = np.unique(block.column("label").to_numpy(), return_inverse=True)[1]
             sizes = np.array([len(t) for t in sets])
             tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(tokens, kind="stable")
@@ -237,8 +242,10 @@ def _opened(asking: DataFrame, members: DataFrame, sets_of, percent: int) -> Dat
                 at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
                 common = np.bincount(owners[at], minlength=len(sets))
                 near = np.flatnonzero(100 * common >= percent * (len(x) + sizes - common))
-                if len(near):
-                    found.append((a, int(ids[near[0]])))
+                joined, firsts = np.unique(part[near], return_index=True)
+                found += [(a, b) for b in ids[near[firsts]].tolist() if b != a]
+                if len(joined) > 1:
+                    part[np.isin(part, joined)] = joined[0]
         return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
 
     sets = sets_of(asking.select("class").unionByName(members.select("class")))
@@ -247,35 +254,58 @@ def _opened(asking: DataFrame, members: DataFrame, sets_of, percent: int) -> Dat
     number = lambda most: F.pmod(F.xxhash64("class"), F.col(most)).cast("int")
     every = lambda most: F.explode(F.sequence(F.lit(0), F.col(most) - 1))
     left = asking.join(sizes, "other").select("other", "class", number("parts").alias("part"), every("blocks").alias("block"))
-    right = members.join(sizes, "other").select("other", "class", every("parts").alias("part"), number("blocks").alias("block"))
+    right = members.join(sizes, "other").select("other", "class", "label", every("parts").alias("part"), number("blocks").alias("block"))
     keys = ["other", "part", "block"]
     # New names tell the two sides' columns apart, as both come from the same tables.
-    left, right = (side.join(sets, "class").select(*keys, "class", "tokens") for side in (left, right))
+    left, right = left.join(sets, "class").select(*keys, "class", "tokens"), right.join(sets, "class").select(*keys, "class", "label", "tokens")
     right = right.toDF(*right.columns)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long")
 
 
-def _in_other_groups(shared: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classes that may be similar to one of another group, and the members of these groups.
+def _grouped(shared: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(class, label, grp): the component of links so far, and the group, of each class.
 
-    Of two classes, the smaller one asks, with its early tokens. A group is opened if its token
-    union holds enough of them. Classes with too few tokens in other groups are left out first.
+    The two differ for a class that isn't linked with its leader but is in the leader's group.
     """
-    placed = shared.select("token", "class", "n", "early").join(groups, "class", "left").withColumn("grp", F.coalesce("label", "class")).drop("label")
+    linked = labels.select(F.col("node").alias("class"), "label")
+    led = pairs.select(F.col("a").alias("class"), "b").join(linked.toDF("b", "led_label"), "b", "left").select("class", F.coalesce("led_label", "b").alias("led_by"))
+    known = shared.select("class").distinct().join(linked, "class", "left").join(led, "class", "left")
+    return known.select("class", F.coalesce("label", "class").alias("label"), F.coalesce("label", "led_by", "class").alias("grp"))
+
+
+def _left_to_compare(shared: DataFrame, groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Classes that may be similar to one of a group and aren't linked with it, and the members.
+
+    Of two classes in different groups, the smaller one asks, with its early tokens. A group is
+    opened if its token union holds enough of them. Classes with too few tokens in other groups
+    are left out first. Within a group, those who aren't linked with its leader ask, with all
+    their tokens.
+    """
+    spark, path = shared.sparkSession, new_work_dir(shared.sparkSession, "token-groups")
+    groups.write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    placed = shared.join(groups, "class")
+    both = placed.groupBy("token", "grp").agg(F.count("*").alias("holders")).where("holders > 1").select("token", "grp")
+    own = placed.where("grp != label").join(both, ["token", "grp"]).groupBy("class", "grp", "n").agg(F.count("*").alias("shared"))
+    own = own.where(F.col("shared") >= least_shared("n", F.ceil(F.col("n") * percent / 100))).select("class", F.col("grp").alias("other"))
+    own.write.parquet(f"{path}/own")
+    own = spark.read.parquet(f"{path}/own")
+
     mixed = placed.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("token")
-    path = new_work_dir(shared.sparkSession, "token-groups")
-    placed.join(mixed, "token").write.parquet(path)
-    placed = shared.sparkSession.read.parquet(path)
-    enough = placed.groupBy("class", "n").agg(F.count("*").alias("tokens"), F.count_if("early").alias("early_tokens"))
+    placed.join(mixed, "token").write.parquet(f"{path}/mixed")
+    placed = spark.read.parquet(f"{path}/mixed")
+    enough = placed.groupBy("class", "n").agg(F.count_if("early").alias("early_tokens"))
     asks = enough.where(F.col("early_tokens") >= least_shared("n", "n")).select("class")
     asking = placed.where("early").join(asks, "class")
     matrix = placed.groupBy("token", F.col("grp").alias("other")).agg(F.max("n").alias("largest"))
     overlap = asking.join(matrix, "token").where("grp != other and n <= largest").groupBy("class", "other", "n").agg(F.count("*").alias("shared"))
-    opened = overlap.where(F.col("shared") >= least_shared("n", "n")).select("class", "other")
-    opened.write.parquet(f"{path}-opened")
-    opened = shared.sparkSession.read.parquet(f"{path}-opened")
-    members = placed.select("class", F.col("grp").alias("other")).distinct().join(opened.select("other").distinct(), "other", "left_semi")
-    return opened, members.select("class", "other")
+    overlap.where(F.col("shared") >= least_shared("n", "n")).select("class", "other").write.parquet(f"{path}/others")
+    others = spark.read.parquet(f"{path}/others")
+
+    member = ["class", F.col("grp").alias("other"), "label"]
+    members = placed.select(*member).distinct().join(others.select("other").distinct(), "other", "left_semi")
+    members = members.unionByName(groups.select(*member).join(own.select("other").distinct(), "other", "left_semi")).distinct()
+    return others.unionByName(own), members
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -299,11 +329,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     shared = spark.read.parquet(f"{path}/shared")
     _led(shared, percent).write.parquet(f"{path}/pairs")
     sets_of = lambda wanted: _sets_of(wanted, docs, classes, key, text, width)
-    _verified(spark.read.parquet(f"{path}/pairs"), sets_of, percent).write.parquet(f"{path}/links/step=1")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    _verified(pairs.where("likely").select("a", "b"), sets_of, percent).write.parquet(f"{path}/links/step=1")
 
-    labels = components(spark.read.parquet(f"{path}/links/step=1"), "a", "b")
-    groups = labels.withColumnRenamed("node", "class")
-    _opened(*_in_other_groups(shared, groups), sets_of, percent).write.parquet(f"{path}/links/step=2")
+    groups = _grouped(shared, pairs, components(spark.read.parquet(f"{path}/links/step=1"), "a", "b"))
+    _opened(*_left_to_compare(shared, groups, percent), sets_of, percent).write.parquet(f"{path}/links/step=2")
 
     labels = components(spark.read.parquet(f"{path}/links").select("a", "b"), "a", "b")
     named = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").select("class", "first_key", F.coalesce("label", "class").alias("label"))

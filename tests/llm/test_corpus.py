@@ -125,6 +125,13 @@ def test_near_duplicates_match_brute_force(spark, empty):
         for _ in range(rng.randrange(6)):
             copy[rng.randrange(len(copy))] = f"new{i}"
         texts.append(" ".join(copy))
+    # A cloud of copies around the limit: some are linked with the original, some with each other.
+    edits = words(40, 8)
+    for i in range(80):
+        copy = words(120, 10)
+        for _ in range(rng.randrange(8)):
+            copy[rng.randrange(12) * 10] = rng.choice(edits)
+        texts.append(" ".join(copy))
     chain = words(100, 7)
     texts += [" ".join(chain[i * 4 : i * 4 + 60]) for i in range(10)]
     texts += [" ".join(words(rng.randrange(5, 40), 100 + i) + passage) for i in range(60)]
