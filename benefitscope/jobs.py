@@ -40,8 +40,13 @@ def typed_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def beneficiary_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row-level view: each current applicant in a known district with calendar, age and income bands and 0/1 flags."""
-    return views.beneficiary_summary(applicants(spark, base_dir), district_lookup(spark, base_dir))
+    """Row-level view: each current applicant in a known district with calendar, age and income bands and 0/1 flags.
+
+    The rows are also published as the view `beneficiary_summary`.
+    """
+    summary = views.beneficiary_summary(applicants(spark, base_dir), district_lookup(spark, base_dir))
+    views.register_views({"beneficiary_summary": summary})
+    return summary
 
 
 def district_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from benefitscope import jobs
 from benefitscope.functions import pct
 from benefitscope.operators.components import components, connected_components
-from benefitscope.plans import etl, payments, warehouse
+from benefitscope.operators.distribution import histogram
+from benefitscope.plans import etl, payments, views, warehouse
+from benefitscope.sources import csv_extract
 from benefitscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA, read_extract
 
 
@@ -89,3 +91,31 @@ def test_identity_report_agrees_with_clusters(spark, small):
     report = jobs.duplicate_identity_report(spark, small).collect()
     clusters = jobs.duplicate_identity_clusters(spark, small).collect()
     assert {(r.cluster_id, r.applicants) for r in report} == {(r.cluster_id, r.cluster_size) for r in clusters}
+
+
+def test_line_breaks_and_backslashes_survive_csv(spark, tmp_path):
+    # Made-up fields with characters that a CSV line can't hold as they are.
+    texts = ["two\nlines", "a\r\nb", "C:\\new\\road", "\\", "\\\\n", "\\\n", 'say "x", \\"y"', " padded ", "\n", None]
+    rows = spark.createDataFrame([line(i, taluka_ward_anganwadi=t) for i, t in enumerate(texts, 2)], EXTRACT_SCHEMA)
+    columns = ["line_no", *EXTRACT_COLUMNS]
+    csv_extract.write_extract_csv(rows, str(tmp_path / "csv"), columns)
+    back = csv_extract.read_extract_csv(spark, str(tmp_path / "csv"), columns)
+    found = {int(r.line_no): r for r in back.collect()}
+    assert [found[i].taluka_ward_anganwadi for i in range(2, len(texts) + 2)] == texts
+    assert len(found) == len(texts) and all(r[csv_extract.CORRUPT_COLUMN] is None for r in found.values())
+
+
+def test_refreshed_views_show_lines_that_landed_later(spark, districts, tmp_path):
+    landed = str(tmp_path / "landed")
+    spark.createDataFrame([line(2)], EXTRACT_SCHEMA).write.parquet(landed)
+    views.register_views({"beneficiary_summary": views.beneficiary_summary(spark.read.parquet(landed), districts)})
+    assert spark.table("beneficiary_summary").count() == 1
+    spark.createDataFrame([line(3), line(4)], EXTRACT_SCHEMA).write.mode("append").parquet(landed)
+    views.refresh_views(spark)
+    assert spark.sql("SELECT * FROM beneficiary_summary").count() == 3
+
+
+def test_histogram_counts_repeated_values(spark):
+    rows = [("a", 0)] * 3 + [("a", 10)] + [(None, 5)] * 2 + [("b", None)]
+    found = histogram(spark.createDataFrame(rows, "g string, v int"), "v", 2, ["g"]).collect()
+    assert sorted((r.g or "", r.bin, r["count"], r.n, r["mean"]) for r in found) == [("", 1, 0, 2, 5.0), ("", 2, 2, 2, 5.0), ("a", 1, 3, 4, 2.5), ("a", 2, 1, 4, 2.5)]
