@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitscope.operators.latest import current_applicants, distinct_lines
-from benefitscope.plans import analytics, dimensions, etl, monitoring, payments, quality, reports, stats, views, warehouse
+from benefitscope.plans import analytics, constraints, dimensions, etl, monitoring, payments, quality, reports, stats, views, warehouse
 from benefitscope.session import checkpoint_root, new_work_dir
 from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
 from benefitscope.sources.tables import EXTRACT_COLUMNS
@@ -422,6 +422,19 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.status_transitions(read_extract(spark, base_dir))
 
 
+def applicant_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each applicant's status history with validity periods, to look up any past day's status."""
+    checkpoint_root(spark)
+    path = new_work_dir(spark, "status_history")
+    etl.status_history(read_extract(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def check_table_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of each unique key, required dimension field and table reference, before a load."""
+    return constraints.table_constraints(read_extract(spark, base_dir), read_districts(spark, base_dir), read_installments(spark, base_dir), read_budgets(spark, base_dir))
+
+
 def extract_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract batch: lines, repeats, new applicants, late corrections and key conflicts."""
     return etl.extract_batch_summary(read_extract(spark, base_dir))

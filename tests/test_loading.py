@@ -9,7 +9,7 @@ from benefitscope import jobs
 from benefitscope.functions import pct
 from benefitscope.operators.components import components, connected_components
 from benefitscope.operators.distribution import histogram
-from benefitscope.plans import etl, payments, views, warehouse
+from benefitscope.plans import constraints, etl, payments, views, warehouse
 from benefitscope.sources import csv_extract
 from benefitscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA, read_extract
 
@@ -119,3 +119,37 @@ def test_histogram_counts_repeated_values(spark):
     rows = [("a", 0)] * 3 + [("a", 10)] + [(None, 5)] * 2 + [("b", None)]
     found = histogram(spark.createDataFrame(rows, "g string, v int"), "v", 2, ["g"]).collect()
     assert sorted((r.g or "", r.bin, r["count"], r.n, r["mean"]) for r in found) == [("", 1, 0, 2, 5.0), ("", 2, 2, 2, 5.0), ("a", 1, 3, 4, 2.5), ("a", 2, 1, 4, 2.5)]
+
+
+def test_status_history_matches_a_walk_over_the_lines(spark, small):
+    raw = read_extract(spark, small)
+    rows = raw.where("beneficiary_id is not null").select("beneficiary_id", "extracted_at", "extract_file", "line_no", etl.canonical_column("application_status").alias("s")).distinct()
+    want = {}
+    for r in sorted(rows.collect(), key=lambda r: tuple(r)[:4]):
+        versions = want.setdefault(r.beneficiary_id, [])
+        if not versions or versions[-1][0] != r.s:
+            versions.append((r.s, r.extracted_at))
+    got = {}
+    for r in jobs.applicant_status_history(spark, small).orderBy("beneficiary_id", "version").collect():
+        versions = got.setdefault(r.beneficiary_id, [])
+        versions.append((r.application_status, r.valid_from))
+        assert r.version == len(versions)
+        following = want[r.beneficiary_id][r.version :]
+        assert (r.valid_to, r.is_current) == (following[0][1] if following else None, not following)
+    assert got == want and max(map(len, got.values())) > 1
+
+
+def test_constraints_count_their_violations(spark, small):
+    tables = [jobs.read_districts(spark, small), jobs.read_installments(spark, small), jobs.read_budgets(spark, small)]
+    known = f" {tables[0].first().district.upper()}"
+    changes = {2: {}, 3: {"application_id": " a2 "}, 4: {"district": "nowhere"}, 5: {"district": None}, 6: {"beneficiary_id": None, "application_id": "A4"}}
+    extract = [line(no, **{"district": known} | fields) for no, fields in [*changes.items(), (2, {})]]
+    twice = tables[0].union(tables[0].limit(1).withColumn("division", F.lit(" ")))
+    found = constraints.table_constraints(spark.createDataFrame(extract, EXTRACT_SCHEMA), twice, *tables[1:]).collect()
+    bad = {(r.table_name, r.column_name, r.rule): r.violations for r in found}
+    assert len(bad) == len(found) == 34
+    assert bad["applications_raw", "application_id", "unique"] == 1
+    assert bad["applications_raw", "district", "reference"] == 2
+    assert bad["district_summary", "district", "unique"] == 1
+    assert bad["district_summary", "division", "required"] == 1
+    assert bad["installment_schedule", "credit_date", "reference"] == 0
