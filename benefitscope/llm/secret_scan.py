@@ -11,6 +11,8 @@ few hundred rows is aggregated over the corpus.
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,16 @@ SPANS = "array<struct<start:int,rank:int,end:int,evidence:double>>"
 
 BASE16 = "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 
-#: Chance that two letters of ordinary text are equal, and the excess for three letters.
-TEXT_PAIR, TEXT_TRIPLE = 0.065, 0.0013
-#: Chance that a letter or digit of ordinary text is a base-16 or a base-32 symbol in one case.
-TEXT_BASE16, TEXT_BASE32 = 0.35, 0.80
+#: Groups of letters, and their shares of the letters of ordinary text in European languages.
+TEXT_LETTERS = {"AEINORST": 0.64, "BCDFGHLMPU": 0.29, "JKQVWXYZ": 0.07}
+#: Chance that a character of an ordinary name or path with digits is of another class (capital,
+#: small letter or digit) than the one before it.
+TEXT_CHANGE = 0.2
+#: Chance that a letter or digit of ordinary text is a base-16 symbol in one case.
+TEXT_BASE16 = 0.35
 #: Two-sided normal limit of the battery's tests: one random token in a thousand fails each.
 BATTERY_Z = 3.29
 #: Evidence is -log10 of the p-value, kept in steps of this size for the false-discovery limit.
@@ -67,26 +73,36 @@ def _spans(text: Column, pattern: str, rank: int, evidence=lambda hit: F.lit(Non
     return F.when(worth, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
-def _tail(z: Column) -> Column:
-    """Upper tail of the normal distribution, within 0.3 % for z >= 0; 0.5 below."""
-    z = F.greatest(z, F.lit(0.0))
-    return F.exp(-z * z / 2) / (0.661 * z + 0.339 * F.sqrt(z * z + 5.51)) / 2.5066282746
+def _unlike_text(token: Column, cases: int) -> Column:
+    """log10 of how much likelier a random draw gives the token's classes and letters than text.
+
+    Ordinary text reaches a value of x with a chance of at most 10**-x, whatever its length, so
+    this serves as -log10 of a p-value. `cases` is how many cases the token's letters have.
+    """
+    bare = F.translate(token, "+/_-", "")
+    letters = F.translate(F.upper(bare), "0123456789", "")
+    n, n_letters, runs = F.length(bare), F.length(letters), F.regexp_count(bare, F.lit("[a-z]+|[A-Z]+|[0-9]+"))
+    symbols = 10 + 26 * cases
+    drawn = n_letters * log10(26 / symbols) + (n - n_letters) * log10(10 / symbols)
+    written = (runs - 1) * log10(TEXT_CHANGE / cases) + (n - runs) * log10(1 - TEXT_CHANGE) - log10(1 + cases)
+    for group, share in TEXT_LETTERS.items():
+        drawn += (n_letters - F.length(F.translate(letters, group, ""))) * log10(len(group) / 26 / share)
+    return drawn - written
 
 
-def _battery(token: Column, alphabet: str, usual: float | None) -> Column:
-    """-log10 p-value of a token against ordinary text of its length, NULL if it isn't random.
+def _looks_random(token: Column, alphabet: str) -> Column:
+    """Whether a token passes the battery of randomness tests as a draw from the alphabet.
 
     Uniformity compares the number of equal symbol pairs with a uniform draw; the runs test
     counts changes between the alphabet's halves; serial correlation compares neighbours.
     """
     k = len(alphabet)
-    codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(F.lit(alphabet), F.substring(token, i, F.lit(1))) - 1)
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
 
     def judge(x: Column) -> Column:
         n = F.size(x).cast("double")
         zero = F.lit(0.0)
         squares = F.aggregate(F.array_distinct(x), zero, lambda s, v: s + F.pow(F.size(F.filter(x, lambda y: y == v)).cast("double"), F.lit(2.0)))
-        pairs = (squares - n) / 2
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2.0 * (k - 1) * (n - 1) / n)
         high = F.size(F.filter(x, lambda v: v >= k // 2)).cast("double")
         low = n - high
@@ -96,14 +112,7 @@ def _battery(token: Column, alphabet: str, usual: float | None) -> Column:
         runs_z = F.try_divide(runs - mean, F.sqrt((mean - 1) * (mean - 2) / (n - 1)))
         middle, spread = (k - 1) / 2, (k * k - 1) / 12
         serial = F.aggregate(next_to, zero, lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / spread / F.sqrt(n - 1)
-        random = (uniform <= BATTERY_Z) & (F.abs(runs_z) <= BATTERY_Z) & (F.abs(serial) <= BATTERY_Z)
-        if usual is None:
-            all_pairs = n * (n - 1) / 2
-            spread_text = F.sqrt(all_pairs * TEXT_PAIR * (1 - TEXT_PAIR) + TEXT_TRIPLE * n * (n - 1) * (n - 2))
-            evidence = -F.log10(_tail((all_pairs * TEXT_PAIR - pairs - 0.5) / spread_text))
-        else:
-            evidence = -n * F.log10(F.lit(usual))
-        return F.when(random, F.least(evidence, F.lit(MOST)))
+        return (uniform <= BATTERY_Z) & (F.abs(runs_z) <= BATTERY_Z) & (F.abs(serial) <= BATTERY_Z)
 
     return F.element_at(F.transform(F.array(codes), judge), 1)
 
@@ -111,15 +120,21 @@ def _battery(token: Column, alphabet: str, usual: float | None) -> Column:
 def token_evidence(token: Column) -> Column:
     """Evidence that a token is random, by the encoding its symbols suggest; 0 if it isn't.
 
-    Base 16 and base 32 need a digit and one case; base 64 needs a digit and both cases. Words,
-    paths in one case and plain numbers suggest no encoding.
+    Base 16, 32 and 36 need a digit and letters of one case, and nothing else; base 64 needs a
+    digit and both cases. Words, paths in one case and plain numbers suggest no encoding.
     """
     digit, lower, upper = token.rlike("[0-9]"), token.rlike("[a-z]"), token.rlike("[A-Z]")
+
+    def judged(symbols: Column, alphabet: str, evidence: Column) -> Column:
+        return F.when(_looks_random(symbols, alphabet), F.least(F.greatest(evidence, F.lit(0.0)), F.lit(MOST)))
+
+    one_case = F.upper(token)
     return F.coalesce(
         F.when(~digit | ~(lower | upper), F.lit(None))
-        .when(token.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), _battery(F.upper(token), BASE16, TEXT_BASE16))
-        .when(token.rlike("^[A-Z2-7]+$"), _battery(token, BASE32, TEXT_BASE32))
-        .when(lower & upper, _battery(token, BASE64, None)),
+        .when(lower & upper, judged(token, BASE64, _unlike_text(token, 2)))
+        .when(one_case.rlike(f"^[{BASE16}]+$"), judged(one_case, BASE16, -F.length(token) * log10(TEXT_BASE16)))
+        .when(one_case.rlike(f"^[{BASE32}]+$"), judged(one_case, BASE32, _unlike_text(token, 1)))
+        .when(one_case.rlike(f"^[{BASE36}]+$"), judged(one_case, BASE36, _unlike_text(token, 1))),
         F.lit(0.0),
     )
 

@@ -48,6 +48,14 @@ def test_secret_spans(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_tokens_in_one_case_are_secrets(spark):
+    # Keys and slugs made up for the test.
+    keys = ["q7zt0xbl3vkp9rwy2mnd5hsj8fgc1tea", "Q7ZT0XBL3VKP9RWY2MND5HSJ8FGC1TEA", "k5xw4zjq7mvt2ybr6hnp3gdc5sfu7lqa"]
+    ordinary = ["summer2024collectionoverview", "/en/2024/how-to-plant-3-trees", "internationalisation18notes"]
+    found = secret_scan.find_secrets(frame(spark, [f"see {t} there" for t in keys + ordinary])).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.spans] for r in found] == [[(4, 36)]] * 3 + [[]] * 3
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = frame(spark, [f"a password={HEX} b AKIA{'A1' * 8} c", "clean", None, ""])
     got = {r.doc_id: r for r in secret_scan.redact(docs).collect()}
