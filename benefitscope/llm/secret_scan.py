@@ -16,6 +16,7 @@ from math import log10
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from benefitscope.llm.words import let
 from benefitscope.session import new_work_dir
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -33,9 +34,14 @@ KINDS = ["assign", "access", "hex", "random"]
 SPANS = "array<struct<start:int,rank:int,end:int,evidence:double>>"
 
 BASE16 = "0123456789ABCDEF"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+#: Alphabets of tokens with letters in one case, written in capitals, and in both cases. The
+#: first that holds all of a token's symbols is taken. URL-safe base 64 is read as the standard one.
+ONE_CASE = [BASE16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHJKMNPQRSTVWXYZ", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+BOTH_CASES = [
+    "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+]
 
 #: Groups of letters, and their shares of the letters of ordinary text in European languages.
 TEXT_LETTERS = {"AEINORST": 0.64, "BCDFGHLMPU": 0.29, "JKQVWXYZ": 0.07}
@@ -90,53 +96,61 @@ def _unlike_text(token: Column, cases: int) -> Column:
     return drawn - written
 
 
-def _looks_random(token: Column, alphabet: str) -> Column:
+def _looks_random(token: Column, alphabet: Column) -> Column:
     """Whether a token passes the battery of randomness tests as a draw from the alphabet.
 
     Uniformity compares the number of equal symbol pairs with a uniform draw; the runs test
     counts changes between the alphabet's halves; serial correlation compares neighbours.
     """
-    k = len(alphabet)
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
 
-    def judge(x: Column) -> Column:
+    def judge(drawn: Column) -> Column:
+        x, k, half = drawn["codes"], drawn["k"], F.floor(drawn["k"] / 2)
         n = F.size(x).cast("double")
         zero = F.lit(0.0)
         squares = F.aggregate(F.array_distinct(x), zero, lambda s, v: s + F.pow(F.size(F.filter(x, lambda y: y == v)).cast("double"), F.lit(2.0)))
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2.0 * (k - 1) * (n - 1) / n)
-        high = F.size(F.filter(x, lambda v: v >= k // 2)).cast("double")
+        high = F.size(F.filter(x, lambda v: v >= half)).cast("double")
         low = n - high
         next_to = F.arrays_zip(F.slice(x, F.lit(1), F.size(x) - 1).alias("a"), F.slice(x, F.lit(2), F.size(x) - 1).alias("b"))
-        runs = 1 + F.size(F.filter(next_to, lambda p: (p["a"] >= k // 2) != (p["b"] >= k // 2)))
+        runs = 1 + F.size(F.filter(next_to, lambda p: (p["a"] >= half) != (p["b"] >= half)))
         mean = 2 * high * low / n + 1
         runs_z = F.try_divide(runs - mean, F.sqrt((mean - 1) * (mean - 2) / (n - 1)))
         middle, spread = (k - 1) / 2, (k * k - 1) / 12
         serial = F.aggregate(next_to, zero, lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / spread / F.sqrt(n - 1)
         return (uniform <= BATTERY_Z) & (F.abs(runs_z) <= BATTERY_Z) & (F.abs(serial) <= BATTERY_Z)
 
-    return F.element_at(F.transform(F.array(codes), judge), 1)
+    def coded(t: Column) -> Column:
+        codes = F.transform(F.split(t["token"], ""), lambda c: F.instr(t["alphabet"], c) - 1)
+        return let(F.struct(codes.alias("codes"), F.length(t["alphabet"]).cast("double").alias("k")), judge)
+
+    return let(F.struct(token.alias("token"), alphabet.alias("alphabet")), coded)
+
+
+def _first_fit(token: Column, alphabets: list[str]) -> Column:
+    """The first alphabet with all of the token's symbols, NULL if there is none."""
+    return F.coalesce(*(F.when(token.rlike(f"^[{a}]+$"), F.lit(a)) for a in alphabets))
 
 
 def token_evidence(token: Column) -> Column:
     """Evidence that a token is random, by the encoding its symbols suggest; 0 if it isn't.
 
-    Base 16, 32 and 36 need a digit and letters of one case, and nothing else; base 64 needs a
-    digit and both cases. Words, paths in one case and plain numbers suggest no encoding.
+    Base 16, 32 and 36 need a digit and letters of one case, and nothing else; base 58, 62 and
+    64 need a digit and both cases. Words, paths in one case and plain numbers suggest none.
     """
     digit, lower, upper = token.rlike("[0-9]"), token.rlike("[a-z]"), token.rlike("[A-Z]")
-
-    def judged(symbols: Column, alphabet: str, evidence: Column) -> Column:
-        return F.when(_looks_random(symbols, alphabet), F.least(F.greatest(evidence, F.lit(0.0)), F.lit(MOST)))
-
-    one_case = F.upper(token)
-    return F.coalesce(
-        F.when(~digit | ~(lower | upper), F.lit(None))
-        .when(lower & upper, judged(token, BASE64, _unlike_text(token, 2)))
-        .when(one_case.rlike(f"^[{BASE16}]+$"), judged(one_case, BASE16, -F.length(token) * log10(TEXT_BASE16)))
-        .when(one_case.rlike(f"^[{BASE32}]+$"), judged(one_case, BASE32, _unlike_text(token, 1)))
-        .when(one_case.rlike(f"^[{BASE36}]+$"), judged(one_case, BASE36, _unlike_text(token, 1))),
-        F.lit(0.0),
-    )
+    both = lower & upper
+    symbols = F.when(both, F.translate(token, "-_", "+/")).otherwise(F.upper(token))
+    alphabet = F.when(digit & both, _first_fit(symbols, BOTH_CASES)).when(digit & (lower | upper), _first_fit(symbols, ONE_CASE))
+
+    def weigh(t: Column) -> Column:
+        by_encoding = (
+            F.when(t["alphabet"] == BASE16, -F.length(token) * log10(TEXT_BASE16))
+            .when(F.length(t["alphabet"]) <= 36, _unlike_text(token, 1))
+            .otherwise(_unlike_text(token, 2))
+        )
+        return F.when(t["alphabet"].isNotNull() & _looks_random(t["symbols"], t["alphabet"]), F.least(F.greatest(by_encoding, F.lit(0.0)), F.lit(MOST)))
+
+    return F.coalesce(let(F.struct(symbols.alias("symbols"), alphabet.alias("alphabet")), weigh), F.lit(0.0))
 
 
 def scan(text: Column) -> Column:

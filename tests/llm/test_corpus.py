@@ -56,6 +56,15 @@ def test_random_tokens_in_one_case_are_secrets(spark):
     assert [[(s.start, s.end) for s in r.spans] for r in found] == [[(4, 36)]] * 3 + [[]] * 3
 
 
+def test_long_keys_are_judged_by_their_own_alphabet(spark):
+    # Random keys made up for the test.
+    rng = random.Random(5)
+    both = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(both + more, k=3200)) for more in ("", "+/", "-_") for _ in range(10)]
+    found = secret_scan.find_secrets(frame(spark, keys)).collect()
+    assert sum([(s.start, s.end) for s in r.spans] == [(0, 3200)] for r in found) >= 28
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = frame(spark, [f"a password={HEX} b AKIA{'A1' * 8} c", "clean", None, ""])
     got = {r.doc_id: r for r in secret_scan.redact(docs).collect()}
