@@ -132,8 +132,9 @@ def _first_fit(token: Column, alphabets: list[str]) -> Column:
 
 
 def token_evidence(token: Column) -> Column:
-    """Evidence that a token is random, by the encoding its symbols suggest; 0 if it isn't.
+    """Evidence that a token is random, by the encoding its symbols suggest.
 
+    0 if it fails the tests, NULL if no encoding is suggested and no test made.
     Base 16, 32 and 36 need a digit and letters of one case, and nothing else; base 58, 62 and
     64 need a digit and both cases. Words, paths in one case and plain numbers suggest none.
     """
@@ -148,9 +149,10 @@ def token_evidence(token: Column) -> Column:
             .when(F.length(t["alphabet"]) <= 36, _unlike_text(token, 1))
             .otherwise(_unlike_text(token, 2))
         )
-        return F.when(t["alphabet"].isNotNull() & _looks_random(t["symbols"], t["alphabet"]), F.least(F.greatest(by_encoding, F.lit(0.0)), F.lit(MOST)))
+        weight = F.when(_looks_random(t["symbols"], t["alphabet"]), F.least(F.greatest(by_encoding, F.lit(0.0)), F.lit(MOST))).otherwise(0.0)
+        return F.when(t["alphabet"].isNotNull(), weight)
 
-    return F.coalesce(let(F.struct(symbols.alias("symbols"), alphabet.alias("alphabet")), weigh), F.lit(0.0))
+    return let(F.struct(symbols.alias("symbols"), alphabet.alias("alphabet")), weigh)
 
 
 def scan(text: Column) -> Column:
@@ -180,9 +182,10 @@ def evidence_limit(scanned: DataFrame, spans: str = "spans", false_share: float
     """The least evidence at which at most `false_share` of the tokens found are ordinary text.
 
     Benjamini-Hochberg over all tested tokens of the corpus, from a histogram of their
-    evidence. Longer tokens carry more evidence, so short ones need more company.
+    evidence. Tokens without a test have none and don't count. Longer tokens carry more
+    evidence, so short ones need more company.
     """
-    tested = scanned.select(F.explode(spans).alias("s")).where("s.rank = 3").select(F.floor(F.col("s.evidence") / STEP).cast("int").alias("step"))
+    tested = scanned.select(F.explode(spans).alias("s")).where("s.rank = 3 and s.evidence is not null").select(F.floor(F.col("s.evidence") / STEP).cast("int").alias("step"))
     steps = sorted(((r["step"], r["n"]) for r in tested.groupBy("step").agg(F.count("*").alias("n")).collect()), reverse=True)
     total, found, limit = sum(n for _, n in steps), 0, float("inf")
     for step, n in steps:

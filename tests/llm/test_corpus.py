@@ -65,6 +65,13 @@ def test_long_keys_are_judged_by_their_own_alphabet(spark):
     assert sum([(s.start, s.end) for s in r.spans] == [(0, 3200)] for r in found) >= 28
 
 
+def test_untested_tokens_leave_the_limit_alone(spark):
+    # A short key, which carries little evidence, and paths, all made up for the test.
+    paths = " ".join(f"/en/2024/how-to-plant-trees/{i}" for i in range(3000))
+    found = secret_scan.find_secrets(frame(spark, ["see hqzwsdxkobg3mtarynce there", paths])).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.spans] for r in found] == [[(4, 24)], []]
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = frame(spark, [f"a password={HEX} b AKIA{'A1' * 8} c", "clean", None, ""])
     got = {r.doc_id: r for r in secret_scan.redact(docs).collect()}
