@@ -290,3 +290,11 @@ def test_url_verdicts(spark):
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(cases)], "page_id long, url string, rule string")
     got = url_filter.judge_urls(pages, rules=rules).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(cases.values())
+
+
+def test_vocabulary_covers_unwanted_sites_and_spares_others():
+    automaton = url_filter.build_automaton(url_filter.STRICT, url_filter.SOFT, url_filter.HOST, url_filter.HARMLESS)
+    blocked = ["http://best-casinos.com/", "http://adult.site.com/a", "http://ad-tracker.net/i?x", "http://cdn.adserver.net/", "http://x.com/buy/cheap_pills", "http://a.com/sports_betting"]
+    allowed = ["http://adult-education.com/", "http://a.com/health/adult/", "http://a.com/tracks/tracking", "http://a.com/alphabets", "http://a.com/ad_hoc/free-software/deals", "adult"]
+    judged = [strict >= 1 or soft >= 2 for strict, soft in (url_filter.count_terms(u, automaton) for u in blocked + allowed)]
+    assert judged == [True] * len(blocked) + [False] * len(allowed)
