@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from benefitscope.llm.words import word_count
 from benefitscope.session import new_work_dir
 
-#: Blocks over all sources together. They bound the table that is broadcast.
+#: Blocks that all sources share equally, and as many again that they share by their rows. They
+#: bound the table that is broadcast.
 MAX_BLOCKS = 1 << 16
 MOST_PASSES = 3
 
@@ -43,6 +44,12 @@ def targets(sizes: list[int], weights: list[float], share: float = 1.0, most: fl
     return out
 
 
+def block_counts(rows: list[int]) -> list[int]:
+    """Blocks of each source, so that small sources and very large ones are both divided finely."""
+    equal = max(1, MAX_BLOCKS // max(1, len(rows)))
+    return [min(equal + MAX_BLOCKS * n // sum(rows), 4 * n) for n in rows]
+
+
 def passes(block_sizes: np.ndarray, target: float, rng: np.random.Generator) -> np.ndarray:
     """How often each block of a source is taken, so that the sizes taken come near the target.
 
@@ -110,8 +117,8 @@ class Mix:
     def place(self, rows: DataFrame) -> DataFrame:
         """Adds `mix_source_size`, `mix_target` and `mix_shards`, one entry for each copy taken.
 
-        The sources are broadcast: one row each, and at most MAX_BLOCKS blocks (or one per
-        source), each with at most MOST_PASSES shards.
+        The sources are broadcast: one row each, and at most twice MAX_BLOCKS blocks (or
+        MAX_BLOCKS and one per source), each with at most MOST_PASSES shards.
         """
         block = F.pmod(F.xxhash64(F.col(self.key), F.lit(self.seed)), F.size("mix_places")).cast("int")
         joined = rows.join(F.broadcast(self.sources), F.col(self.source).eqNullSafe(F.col("mix_source")), "left")
@@ -127,8 +134,7 @@ def plan(sized: DataFrame, weights: list[float], key: str, source: str, size: st
     spark = sized.sparkSession
     rows = sized.groupBy(F.col(source).alias("s")).agg(F.count("*").alias("n")).collect()
     names = sorted(rows, key=lambda r: (r["s"] is None, r["s"] or ""))
-    most = max(1, MAX_BLOCKS // max(1, len(names)))
-    blocks = [min(most, 4 * r["n"]) for r in names]
+    blocks = block_counts([r["n"] for r in names])
     sources = "mix_source string, mix_source_size long, mix_target double, mix_places array<array<int>>"
     empty = spark.createDataFrame([(r["s"], 0, 0.0, [[]] * b) for r, b in zip(names, blocks, strict=True)], sources)
     number = {r["s"]: i for i, r in enumerate(names)}

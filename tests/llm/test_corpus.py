@@ -202,6 +202,13 @@ def test_mix_reaches_its_targets(spark, empty):
     assert mixing.mix(empty, [1.0]).count() == 0
 
 
+def test_a_large_source_among_many_reaches_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 100)
+    rows = spark.range(1500).selectExpr("id as doc_id", "'a few words' as text", "if(id < 500, 'large', concat('s', id % 80)) as source")
+    large = mixing.taken_words(rows, [1.0]).where("source_size = 1500").agg(F.sum("taken"), F.first("target")).first()
+    assert abs(large[0] - large[1]) <= 0.02 * 1500
+
+
 def test_targets_are_shared_again_beyond_the_limit():
     assert mixing.targets([10, 100, 0], [5, 1, 1]) == [30.0, 80.0, 0.0]
     quotas = np.array([7, 90, 3])
