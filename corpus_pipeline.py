@@ -21,10 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, the document with the least id. Documents without words stay."""
-    found = jaccard_join.similar_groups(docs)
-    extra = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the least id.
+
+    Repeated rows are near duplicates too, so one of them stays. Rows without an id stay only
+    if no row of their group has one, and then a single one does. Rows without words all stay.
+    """
+    path = new_work_dir(spark, "numbered-documents")
+    docs.select("*", F.xxhash64(*docs.columns).alias("row_hash"), F.monotonically_increasing_id().alias("row_no")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "row_no")
+    found = jaccard_join.similar_groups(rows, key="row_no").join(rows.select("row_no", "row_hash", "doc_id"), "row_no")
+    kept = found.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_no")
+    return rows.join(kept, "row_no", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

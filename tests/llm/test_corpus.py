@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from benefitscope.llm import decision_list, jaccard_join, kmeans_tree, mixing, piece_sampling, secret_scan, sharding, toxicity, url_filter, warc_bundles
 
 DOCS = "doc_id long, text string, source string, shard string"
@@ -165,6 +166,14 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = " ".join(words(60, 1)), " ".join(words(60, 2))
+    rows = [(1, a), (1, a), (2, a + " end"), (None, a), (None, b), (None, b), (3, ""), (3, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, ""), (3, ""), (4, None)], key=str)
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(2)
 
