@@ -27,10 +27,36 @@ SPACE = "▁"
 #: Parts of a text: a run of spaces with what follows it, or a line break.
 #: Longer ones are cut, which keeps the products of a lattice within range.
 PART = re.compile(r" {0,8}[^ \n]{1,32}| {1,40}|\n")
-#: Lattice edges kept between texts; beyond that the cache starts anew.
-MAX_EDGES = 6_000_000
+#: Lattice edges kept between blocks of text; beyond that the cache starts anew.
+MAX_EDGES = 2_000_000
+#: Characters whose parts are segmented at once, which bounds a task's memory.
+BLOCK_CHARS = 1 << 16
 #: Characters whose lattices are built at once.
-BUILD_CHARS = 1 << 16
+BUILD_CHARS = 1 << 15
+
+
+def blocks(texts: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """The parts of all texts, in blocks of about BLOCK_CHARS characters.
+
+    With each part come the number of its text and its place among that text's parts.
+    """
+    parts, owners, places, size = [], [], [], 0
+    for owner, text in enumerate(texts):
+        text, at, place = " " + text if text else "", 0, 0
+        while at < len(text):
+            found = PART.findall(text, at, at + BLOCK_CHARS)
+            if at + BLOCK_CHARS < len(text):
+                found.pop()  # the block's end may have cut it short
+            taken = sum(map(len, found))
+            parts += found
+            owners.append(np.full(len(found), owner))
+            places.append(np.arange(place, place + len(found)))
+            at, place, size = at + taken, place + len(found), size + taken
+            if size >= BLOCK_CHARS:
+                yield parts, np.concatenate(owners), np.concatenate(places)
+                parts, owners, places, size = [], [], [], 0
+    if parts:
+        yield parts, np.concatenate(owners), np.concatenate(places)
 
 
 class PieceSampler:
@@ -61,6 +87,8 @@ class PieceSampler:
         self.filled[self.hashes >> np.uint64(42)] = True
         self.rare = 1e-6
         self.n_ids = len(ids)
+        room = MAX_EDGES + BLOCK_CHARS * 4 * self.longest
+        self.limit, self.before, self.edge, self.first = np.empty(room), np.empty(room, np.int32), np.empty(room, np.int32), np.empty(room, np.int32)
         self.forget()
 
     def hash_all(self, text: str) -> np.ndarray:
@@ -71,8 +99,8 @@ class PieceSampler:
     def forget(self) -> None:
         """Empties the cache. State 0 is the end of every backward walk."""
         self.ends: dict[str, int] = {}
-        self.first = np.zeros(1, np.int64)
-        self.limit, self.before, self.edge = np.ones(1), np.zeros(1, np.int32), np.zeros(1, np.int32)
+        self.n_states = self.n_edges = 1
+        self.limit[0], self.before[0], self.edge[0], self.first[0] = 1, 0, 0, 0
 
     def add_lattices(self, parts: list[str]) -> None:
         """Adds a state for each character, with an edge for each piece that ends there.
@@ -87,7 +115,7 @@ class PieceSampler:
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         ends = np.cumsum(lengths)
         place = np.arange(n) - np.repeat(ends - lengths, lengths)
-        weight, piece = np.zeros((n, width)), np.zeros((n, width), np.int32)
+        edges = []
         for k in range(1, min(width, n) + 1):
             last = np.flatnonzero(place[k - 1 :] >= k - 1) + k - 1
             found = (sums[last + 1] - sums[last + 1 - k]) * self.down[last + 1 - k]
@@ -95,41 +123,41 @@ class PieceSampler:
             last, found = last[maybe], found[maybe]
             at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
             known = self.hashes[at] == found
-            weight[last[known], width - k], piece[last[known], width - k] = self.chances[at[known]], self.ids[at[known]]
-        alone = weight[:, -1] == 0
-        weight[alone, -1], piece[alone, -1] = self.rare, self.n_ids + codes[alone]
-
+            edges.append((last[known], np.full(known.sum(), k), self.chances[at[known]], self.ids[at[known]]))
+        alone = np.ones(n, bool)
+        alone[edges[0][0]] = False
+        alone = np.flatnonzero(alone)
+        edges.append((alone, np.ones(len(alone), np.int64), np.full(len(alone), self.rare), self.n_ids + codes[alone]))
+        char, length, weight, piece = (np.concatenate(e) for e in zip(*edges, strict=True))
+        order = np.argsort((place[char] * n + char) * 64 + width - length)
+        char, length, weight, piece = char[order], length[order], weight[order], piece[order]
+
+        # Forward sums, for all characters at the same place of their parts at once.
+        first = np.flatnonzero(np.diff(char, prepend=-1))
+        owner, many = char[first], np.diff(first, append=len(char))
         total = np.zeros(n)
-        by_place = np.argsort(place, kind="stable")
-        bounds = np.searchsorted(place[by_place], np.arange(int(place.max(initial=0)) + 2))
+        bounds = np.searchsorted(place[owner], np.arange(int(place.max(initial=0)) + 2))
         for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            at = by_place[a:b]
-            for k in range(1, min(width, p + 1) + 1):
-                if k <= p:
-                    weight[at, width - k] *= total[at - k]
-            total[at] = weight[at].sum(1)
-        share = np.cumsum(weight, axis=1) / total[:, None]
-        share[:, -1] = 2.0  # above every draw
-        flat = np.flatnonzero(weight)
-        char, length = flat // width, width - flat % width
-        base = len(self.first)
-        source = np.where(place[char] + 1 == length, 0, base + char - length)
-        per_char = np.count_nonzero(weight, axis=1)
-        self.first = np.append(self.first, len(self.limit) + np.cumsum(per_char) - per_char)
-        self.limit = np.append(self.limit, share.ravel()[flat])
-        self.before = np.append(self.before, source.astype(np.int32))
-        self.edge = np.append(self.edge, piece.ravel()[flat])
+            own = slice(first[a], first[b] if b < len(first) else len(char))
+            weight[own] *= np.where(length[own] > p, 1.0, total[char[own] - length[own]])
+            total[owner[a:b]] = np.add.reduceat(weight[own], first[a:b] - first[a])
+        for rank in range(1, int(many.max(initial=1))):
+            at = first[many > rank] + rank
+            weight[at] += weight[at - 1]
+        weight /= total[char]
+        weight[first + many - 1] = 2.0  # above every draw
+
+        base, room = self.n_states, slice(self.n_edges, self.n_edges + len(char))
+        self.first[base + owner] = self.n_edges + first
+        self.limit[room], self.edge[room] = weight, piece
+        self.before[room] = np.where(place[char] + 1 == length, 0, base + char - length)
+        self.n_states, self.n_edges = base + n, room.stop
         self.ends.update(zip(parts, (base + ends - 1).tolist(), strict=True))
 
-    def encode(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids begin and end."""
-        if len(self.limit) > MAX_EDGES:
+    def add_missing(self, parts: list[str]) -> None:
+        """Adds the lattices of all parts that the cache lacks, emptying it first if it is full."""
+        if self.n_edges > MAX_EDGES:
             self.forget()
-        parts, counts = [], []
-        for text in texts:
-            own = PART.findall(" " + text) if text else []
-            parts += own
-            counts.append(len(own))
         fresh, size = [], 0
         for part in set(parts) - self.ends.keys():
             fresh.append(part)
@@ -140,10 +168,19 @@ class PieceSampler:
         if fresh:
             self.add_lattices(fresh)
 
-        counts = np.array(counts, np.int64)
-        first = np.cumsum(counts) - counts
-        place = np.arange(len(parts)) - np.repeat(first, counts)
-        seed = mix(np.repeat(seeds.astype(np.uint64), counts) + mix(place.astype(np.uint64)))
+    def encode(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin and end."""
+        ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for parts, owners, places in blocks(texts):
+            seed = mix(seeds.astype(np.uint64)[owners] + mix(places.astype(np.uint64)))
+            drawn, bounds = self.draw(parts, seed)
+            np.add.at(sizes, owners, np.diff(bounds))
+            ids.append(drawn)
+        return np.concatenate(ids), np.append(0, np.cumsum(sizes))
+
+    def draw(self, parts: list[str], seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a segmentation of each part, and where each part's ids begin and end."""
+        self.add_missing(parts)
         state = np.fromiter(map(self.ends.__getitem__, parts), np.int64, len(parts))
         alive, drawn, length = np.arange(len(parts)), [], np.zeros(len(parts), np.int64)
         while len(alive):
@@ -163,8 +200,7 @@ class PieceSampler:
         ids = np.zeros(ends[-1] if len(ends) else 0, np.int32)
         for step, (which, piece) in enumerate(drawn, 1):
             ids[ends[which] - step] = piece
-        bounds = np.append(0, ends)[np.append(first, len(parts))]
-        return self.spell_out(ids, bounds)
+        return self.spell_out(ids, np.append(0, ends))
 
     def spell_out(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replaces characters that the vocabulary lacks by their bytes."""
