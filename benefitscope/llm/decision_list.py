@@ -21,6 +21,8 @@ SYMBOLS = "[^#*$%&|<>]+"
 WINDOW = 8
 #: Labelled rows that rules are learned from, and thresholds tried per statistic.
 SAMPLE_ROWS, THRESHOLDS = 20_000, 64
+#: Candidate rules that may fail in a row before learning ends.
+MOST_FAILURES = 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -140,11 +142,16 @@ def prune(rule: Rule, x: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
 
 
 def learn(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, least_rows: int = 5, most: int = 12, seed: int = 5) -> list[Rule]:
-    """Rules for bad rows, in order. Each covers rows that are bad with the given precision."""
+    """Rules for bad rows, in order. Each covers rows that are bad with the given precision.
+
+    A rule that fails on the rows it was pruned on is dropped, and the rows are split anew;
+    learning ends after `MOST_FAILURES` such rules in a row.
+    """
     rules: list[Rule] = []
+    failures = 0
     rng = np.random.Generator(np.random.PCG64(seed))
     left = np.ones(len(bad), bool)
-    while len(rules) < most and bad[left].any():
+    while len(rules) < most and failures < MOST_FAILURES and bad[left].any():
         rows = rng.permutation(np.flatnonzero(left))
         growing, pruning = rows[: len(rows) * 2 // 3], rows[len(rows) * 2 // 3 :]
         pick = lambda at: ({k: v[at] for k, v in x.items()}, bad[at])
@@ -152,7 +159,9 @@ def learn(x: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, lea
         hit = covers(rule, x) & left
         held_out = bad[pruning][covers(rule, pick(pruning)[0])]
         if not rule or hit.sum() < least_rows or not len(held_out) or min(bad[hit].mean(), held_out.mean()) < precision:
-            break
+            failures += 1
+            continue
+        failures = 0
         rules.append(rule)
         left &= ~hit
     return rules
