@@ -1,4 +1,4 @@
-"""Jobs over the tables `documents`, `labels`, `pages` and `embeddings` of a folder.
+"""Jobs over the tables `documents`, `labels`, `benchmark`, `pages` and `embeddings` of a folder.
 
 Each takes a session and the folder, and returns its whole result.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitscope.llm import decision_list, jaccard_join, kmeans_tree, mixing, piece_sampling, secret_scan, sharding, toxicity, url_filter, warc_bundles
+from benefitscope.llm import decision_list, decontamination, jaccard_join, kmeans_tree, mixing, piece_sampling, secret_scan, sharding, toxicity, url_filter, warc_bundles
 from benefitscope.llm.url_filter import ALLOW, BLOCK, Rule
 from benefitscope.session import new_work_dir
 
@@ -96,3 +96,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether rules or the vocabulary let each page's URL pass."""
     return url_filter.judge_urls(_read(spark, folder, "pages").select("page_id", "url"), rules=URL_RULES).drop("url")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of `benchmark`, and in which items."""
+    found = decontamination.find_passages(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    items, n_hit = F.sha2(F.array_join("items", ","), 256), decontamination.hit_words(F.col("spans"))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (n_hit > 0).alias("contaminated"))
