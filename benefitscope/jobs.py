@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benefitscope.operators import releases
 from benefitscope.operators.latest import current_applicants, distinct_lines
-from benefitscope.plans import analytics, constraints, dimensions, etl, monitoring, payments, quality, reports, stats, views, warehouse
+from benefitscope.plans import analytics, constraints, dimensions, etl, loading, monitoring, payments, quality, reports, stats, view_sql, views, warehouse
 from benefitscope.session import checkpoint_root, new_work_dir
 from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
 from benefitscope.sources.tables import EXTRACT_COLUMNS
@@ -169,15 +170,18 @@ def audit_log_path(spark: SparkSession) -> str:
 
 
 def publish_reporting_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the eight views by name and report each view's size."""
-    built = views.build_views(
-        applicants(spark, base_dir),
-        district_lookup(spark, base_dir),
-        typed_installments(spark, base_dir),
-        typed_budgets(spark, base_dir),
-    )
-    views.register_views(built)
-    return reports.view_sizes({name: spark.table(name) for name in built})
+    """Write the typed tables, define the eight views over their current version, and report each view's size."""
+    root, load = new_work_dir(spark, "reporting"), releases.new_load()
+    tables = {
+        "fact_beneficiaries": view_sql.typed_applicants(applicants(spark, base_dir)),
+        "dim_district": dimensions.clean_district_summary(read_districts(spark, base_dir)),
+        "dim_installment": typed_installments(spark, base_dir),
+        "dim_budget": typed_budgets(spark, base_dir),
+    }
+    for name, table in tables.items():
+        releases.write_table(table, root, name, load)
+    releases.release(spark, root, load, [("dbo", name, "table", None) for name in tables])
+    return reports.view_sizes({name: spark.table(name) for name in view_sql.publish_views(spark, root)})
 
 
 def reconcile_staging_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,6 +363,13 @@ def stage_extract_csv(spark: SparkSession, base_dir: str, max_errors: int = 100)
     return counts
 
 
+def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the four tables as CSV, load a new warehouse from these files, and list its objects with their sizes."""
+    root = new_work_dir(spark, "warehouse")
+    loading.write_sources({name: read_table(spark, base_dir, name) for name in TABLES}, f"{root}/sources")
+    return loading.load_warehouse(spark, f"{root}/sources", root)
+
+
 def read_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land each distinct line once as CSV, then read it back into typed columns."""
     root = new_work_dir(spark, "typed_read")
