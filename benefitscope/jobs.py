@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from benefitscope.operators import releases
 from benefitscope.operators.latest import current_applicants, distinct_lines
-from benefitscope.plans import analytics, constraints, dimensions, etl, loading, monitoring, payments, quality, reports, stats, view_sql, views, warehouse
+from benefitscope.plans import analytics, constraints, dimensions, etl, loading, matching, monitoring, payments, periods, quality, reports, stats, view_sql, views, warehouse
 from benefitscope.session import checkpoint_root, new_work_dir
 from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
 from benefitscope.sources.tables import EXTRACT_COLUMNS
@@ -382,7 +382,7 @@ def read_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_rejected_applications(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Check every landed line; write rejected and accepted lines; return the rejected ones."""
-    checked = etl.rule_checks(read_extract(spark, base_dir), district_lookup(spark, base_dir))
+    checked = etl.rule_checks(etl.without_blanks(read_extract(spark, base_dir), keep=["beneficiary_id"]), district_lookup(spark, base_dir))
     if strict:
         etl.ensure_no_rejects(etl.quarantine(checked))
     # One pass writes both outcomes: rejected=true is the quarantine, rejected=false the
@@ -451,6 +451,53 @@ def extract_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.extract_batch_summary(read_extract(spark, base_dir))
 
 
+# Applicants through time
+
+
+def caseload_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicants and money paid per status at each month's end, as the extracts stood then."""
+    return periods.caseload_by_month(read_extract(spark, base_dir))
+
+
+def district_kpis_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The district KPIs per month of application."""
+    return views.district_kpis_by_month(applicants(spark, base_dir), district_lookup(spark, base_dir))
+
+
+def credits_during_suspension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installment credits that went out while an applicant was suspended, per suspension."""
+    checkpoint_root(spark)
+    return periods.credits_during_suspension(read_extract(spark, base_dir), read_installments(spark, base_dir))
+
+
+def peak_applicants_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bank accounts that several active applicants named at once: the most at one time, and when first."""
+    checkpoint_root(spark)
+    return periods.peak_applicants_per_account(read_extract(spark, base_dir))
+
+
+def application_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of applications from one ward on consecutive days."""
+    return periods.application_bursts(applicants(spark, base_dir))
+
+
+def distinct_applicants_by_week_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summarise each week's applicants, then estimate the different ones in every range of weeks."""
+    path = new_work_dir(spark, "applicants_by_week")
+    periods.summarise_weeks(read_extract(spark, base_dir), path)
+    return periods.distinct_applicants_by_week_range(spark, path)
+
+
+def most_reused_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bank accounts that receive more than a thousandth of all transfers."""
+    return matching.most_reused_accounts(read_table(spark, base_dir, "bank_transfers"))
+
+
+def suggest_district_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The district probably meant by each unknown district name in the extracts."""
+    return matching.suggest_district_spellings(read_extract(spark, base_dir), read_districts(spark, base_dir))
+
+
 # Monitoring
 
 
