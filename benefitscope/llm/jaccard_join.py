@@ -98,7 +98,11 @@ def _bucket_counts(summaries: DataFrame) -> np.ndarray:
         capped = np.minimum(total, np.uint64(2**32 - 1)).astype("<u4").tobytes()
         return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([capped], pa.binary())})
 
-    chunks = summaries.where("chunk is not null").select("chunk", "counts").groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
+    # Each task sends one row per chunk. They are added in two steps, each of about the root of their number.
+    sent = summaries.where("chunk is not null").select("chunk", "counts")
+    salts = int(sent.where("chunk = 0").count() ** 0.5) + 1
+    parts = sent.groupBy("chunk", F.pmod(F.xxhash64("counts"), F.lit(salts))).applyInArrow(add, "chunk int, counts binary")
+    chunks = parts.groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
     rows = {r["chunk"]: np.frombuffer(r["counts"], "<u4") for r in chunks.collect()}
     return np.concatenate([rows[i] for i in range(CHUNKS)]) if rows else np.zeros(1 << BUCKET_BITS, np.uint32)
 

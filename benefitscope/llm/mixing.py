@@ -9,13 +9,13 @@ Each shard takes the next blocks of every source's permutation and shuffles its
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benefitscope.llm.words import word_count
+from benefitscope.llm.words import others, word_count
 from benefitscope.session import new_work_dir
 
 #: Blocks that all sources share equally, and as many again that they share by their rows. They
@@ -162,9 +162,11 @@ def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str =
     equal mixes, whatever their partitions.
     """
     chosen = plan(docs.select(key, source, word_count(F.col(text)).alias("mix_size")), weights, key, source, "mix_size", share, shard_size, seed)
-    taken = chosen.place(docs).select(*docs.columns, F.posexplode("mix_shards").alias("mix_copy", "mix_to"))
-    shuffled = taken.repartition(chosen.shards, "mix_to").sortWithinPartitions("mix_to", F.xxhash64(key, "mix_copy", F.lit(seed + 1)), key)
-    return shuffled.drop("mix_copy", "mix_shard").withColumnRenamed("mix_to", "mix_shard")
+    # The input's columns stay together in one, so that none clashes with those of the plan.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("mix_row"), F.col(key).alias("mix_key"), F.col(source).alias("mix_from"))
+    taken = replace(chosen, key="mix_key", source="mix_from").place(rows).select("mix_row", "mix_key", F.posexplode("mix_shards").alias("mix_copy", "mix_to"))
+    shuffled = taken.repartitionById(chosen.shards, F.col("mix_to")).sortWithinPartitions("mix_to", F.xxhash64("mix_key", "mix_copy", F.lit(seed + 1)), "mix_key")
+    return shuffled.select(*(F.col("mix_row")[c].alias(c) for c in others(docs.columns, ["mix_shard"])), F.col("mix_to").alias("mix_shard"))
 
 
 def taken_words(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from benefitscope.llm.words import mix, powers, slices
+from benefitscope.llm.words import free_name, mix, others, powers, slices
 
 SPACE = "▁"
 #: Parts of a text: a run of spaces with what follows it, or a line break.
@@ -230,23 +230,24 @@ def tokenize(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text
     replaced. `model` is a path that every executor can open.
     """
     own = ("piece_ids", "n_pieces", "restored")
-    kept = [c for c in docs.columns if c not in own or c in (text, key)]
+    kept = others(docs.columns, own, [text, key])
+    body, seeded = free_name("piece_text", kept), free_name("piece_seed", kept)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(model, sharpness)
         for batch in batches:
-            column = batch.column("piece_text")
+            column = batch.column(body)
             for start, raw in slices(column):
                 rows = batch.slice(start, len(raw))
                 texts = [r.decode("utf-8", "surrogatepass") for r in raw]
-                ids, bounds = sampler.encode(texts, rows.column("piece_seed").to_numpy().view(np.uint64))
-                null = rows.column("piece_text").is_null()
+                ids, bounds = sampler.encode(texts, rows.column(seeded).to_numpy().view(np.uint64))
+                null = rows.column(body).is_null()
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()), mask=null)
                 columns = [lists, pa.array(np.diff(bounds), pa.int32())]
                 if check:
                     columns.append(pa.array([sampler.decode(ids[a:b]) == t for t, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True)]))
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in range(len(kept))), *columns], names=[*kept, *own[: len(columns)]])
 
-    read = docs.select(*kept, F.col(text).cast("string").alias("piece_text"), F.xxhash64(F.col(key), F.lit(seed)).alias("piece_seed"))
+    read = docs.select(*kept, F.col(text).cast("string").alias(body), F.xxhash64(F.col(key), F.lit(seed)).alias(seeded))
     added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", IntegerType()), StructField("restored", BooleanType())]
     return read.mapInArrow(sample, StructType([*docs.select(*kept).schema, *added[: 3 if check else 2]]))

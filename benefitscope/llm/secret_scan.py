@@ -16,7 +16,7 @@ from math import log10
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitscope.llm.words import let
+from benefitscope.llm.words import let, running
 from benefitscope.session import new_work_dir
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -62,16 +62,13 @@ def _spans(text: Column, pattern: str, rank: int, evidence=lambda hit: F.lit(Non
     Only texts that match `needs` and the pattern pay for more than these two looks.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.from_json(F.lit('{"at":0,"found":[]}'), "struct<at:int,found:array<struct<start:int,end:int,hit:string>>>")
 
-    def step(seen: Column, piece: Column) -> Column:
-        begin = seen["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["hit"])
-        found = F.concat(seen["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), piece["hit"].alias("hit"))))
-        return F.when(piece["hit"].isNull(), seen).otherwise(F.struct(end.alias("at"), found.alias("found")))
+    def place(pieces: Column) -> Column:
+        before = running(F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))), F.lit(0), lambda a, b: a + b)
+        return let(before, lambda at: F.transform(pieces, lambda p, i: let(F.get(at, i) + F.length(p["gap"]), lambda start: F.struct(start.alias("start"), (start + F.length(p["hit"])).alias("end"), p["hit"].alias("hit")))))
 
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
-    found = F.aggregate(pieces, start, step, lambda s: s["found"])
+    found = F.filter(let(pieces, place), lambda x: x["hit"].isNotNull())
     if keep is not None:
         found = F.filter(found, lambda x: keep(x["hit"]))
     spans = F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), evidence(x["hit"]).alias("evidence")))
@@ -220,16 +217,16 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]", false_sh
     """
     limit = evidence_limit(docs.select(scan(F.col(text)).alias("spans")), false_share=false_share)
     body = F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(seen: Column, s: Column) -> Column:
-        gap = F.substring(body, seen["at"] + 1, s["start"] - seen["at"])
-        fresh = F.struct(s["end"].alias("at"), F.concat(seen["out"], gap, F.lit(mark)).alias("out"))
-        joined = F.struct(F.greatest(seen["at"], s["end"]).alias("at"), seen["out"].alias("out"))
-        return F.when((s["start"] < seen["at"]), joined).otherwise(fresh)
 
     def rewrite(spans: Column) -> Column:
-        return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body))))
+        covered = running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
+        return let(covered, lambda c: let(F.encode(body, "UTF-32"), lambda wide: around(spans, c, wide)))
+
+    def around(spans: Column, covered: Column, wide: Column) -> Column:
+        """Each gap before a secret is cut from text of four bytes a character, so its place needs no search."""
+        cut = lambda a, b: F.decode(F.substring(wide, 4 * a + 1, 4 * (b - a)), "UTF-32")
+        gaps = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(covered, i), F.concat(cut(F.get(covered, i), s["start"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(gaps, ""), cut(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(body)))
 
     clean = F.element_at(F.transform(F.array(decided(scan(body), limit)), lambda s: F.when(F.size(s) > 0, rewrite(s)).otherwise(body)), 1)
     return docs.withColumn(text, clean)

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benefitscope.llm.words import free_name, others
+
 #: A prime. The table's size, and so that of the broadcast, doesn't depend on the data.
 SLOTS = 65_537
 
@@ -50,11 +52,11 @@ def place(rows: DataFrame, shards: list[str], keys: list[str], slots: int = SLOT
     column that tells its rows apart. A column `shard` of the input is replaced. The broadcast
     table has `slots` rows.
     """
-    spark = rows.sparkSession
-    table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(lookup_table(shards, slots).tolist())], "placed_slot int, placed_shard string")
+    spark, at, name = rows.sparkSession, free_name("placed_slot", rows.columns), free_name("placed_shard", rows.columns)
+    table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(lookup_table(shards, slots).tolist())], f"{at} int, {name} string")
     slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-    placed = rows.join(F.broadcast(table), slot == F.col("placed_slot"), "left")
-    return placed.select(*(c for c in rows.columns if c != "shard"), F.col("placed_shard").alias("shard"))
+    placed = rows.join(F.broadcast(table), slot == F.col(at), "left")
+    return placed.select(*others(rows.columns, ["shard"]), F.col(name).alias("shard"))
 
 
 def write_shards(rows: DataFrame, path: str, shards: list[str], keys: list[str], slots: int = SLOTS, files_per_shard: int = 1) -> None:

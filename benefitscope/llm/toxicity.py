@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benefitscope.llm.words import ShingleHasher, mix, slices
+from benefitscope.llm.words import ShingleHasher, free_name, mix, others, slices
 from benefitscope.session import new_work_dir
 
 #: Labelled rows that a chain is fitted on, and terms that its models know.
@@ -174,7 +174,7 @@ def score(docs: DataFrame, chain: Chain, text: str = "text", limit: float = 0.5)
             x[i, [at[w] for w in terms(t, known) & at.keys()]] = 1
         return pd.Series(list(chain.probabilities(x)))
 
-    kept = [c for c in docs.columns if c not in names or c == text]
-    rated = docs.select(*kept, rate(F.col(text)).alias("chain_p"))
-    p = F.col("chain_p")
+    kept, rated_as = others(docs.columns, names, [text]), free_name("chain_p", docs.columns)
+    rated = docs.select(*kept, rate(F.col(text)).alias(rated_as))
+    p = F.col(rated_as)
     return rated.select(*kept, *(x for i, c in enumerate(chain.categories) for x in (p[i].alias(f"p_{c}"), (p[i] >= limit).alias(f"is_{c}"))))

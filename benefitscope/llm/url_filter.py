@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from benefitscope.llm.words import free_name, others
+
 ALLOW, BLOCK = "allow", "block"
 
 #: Terms of adult, gambling, spam, advertising and tracking sites, each with its inflected and
@@ -133,10 +135,10 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[Rule] | None = No
             yield pd.DataFrame([count_terms(u or "", automaton) for u in urls], columns=["strict", "soft"], dtype="int32")
 
     own = ("host", "path", "rule", "verdict", "strict_hits", "soft_hits")
-    kept = [c for c in pages.columns if c not in own or c == url]
+    kept, parts = others(pages.columns, own, [url]), free_name("url_parts", pages.columns)
     address, host, path = F.col(url), host_of(F.col(url)), path_of(F.col(url))
-    judged = pages.select(*kept, F.struct(host.alias("host"), path.alias("path"), longest_rule(host, path, rules or []).alias("by"), hits(address).alias("n")).alias("url_parts"))
-    part = F.col("url_parts")
+    judged = pages.select(*kept, F.struct(host.alias("host"), path.alias("path"), longest_rule(host, path, rules or []).alias("by"), hits(address).alias("n")).alias(parts))
+    part = F.col(parts)
     rejected = (part["n"]["strict"] >= 1) | (part["n"]["soft"] >= soft_limit)
     return judged.select(
         *kept,

@@ -12,6 +12,7 @@ task does no harm.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import struct
 import uuid
@@ -81,13 +82,13 @@ def read_seek_table(source: pa.NativeFile) -> list[tuple[int, int, int]]:
     return [(int(s), int(a), int(b)) for s, (a, b) in zip(starts, lengths, strict=True)]
 
 
-def make_record(record_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def make_record(record_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response with its payload, or a revisit that names the record holding it."""
     revisit = refers_to is not None
     block = b"" if revisit else payload
     # A line break would end the header early.
     target = (url or "").replace("\r", "%0D").replace("\n", "%0A")
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:record:{'' if record_id is None else record_id}>", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}"]
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:record:{'' if record_id is None else record_id}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}"]
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:record:{refers_to}>"]
     head.append(f"Content-Length: {len(block)}")
@@ -125,10 +126,10 @@ def write_bundles(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Writes one record per row below `folder` and returns the index of all records.
 
     A NULL payload counts as empty. Repeated rows give repeated records; a row without a key
-    always has its payload stored. Other columns are ignored. The index is written beside the
+    always has its payload stored. All records carry the time of writing. Other columns are ignored. The index is written beside the
     bundles, as Parquet in `<folder>/index`.
     """
-    spark = pages.sparkSession
+    spark, date = pages.sparkSession, dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(f"{path}/bundles", recursive=True)
     bundles = f"{folder}/bundles"
@@ -141,7 +142,7 @@ def write_bundles(pages: DataFrame, folder: str, key: str = "page_id", url: str
         for batch in batches:
             for i, where, body, digest, holder in zip(*(batch.column(c) for c in ("id", "url", "payload", "digest", "holder")), strict=True):
                 writer = writer or BundleWriter(bundles)
-                writer.add(i.as_py(), make_record(i.as_py(), where.as_py(), body.as_py(), digest.as_py(), holder.as_py()))
+                writer.add(i.as_py(), make_record(i.as_py(), where.as_py(), body.as_py(), digest.as_py(), holder.as_py(), date))
                 if writer.at >= FILE_BYTES:
                     yield rows(writer.close())
                     writer = None

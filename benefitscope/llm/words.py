@@ -6,7 +6,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +110,36 @@ class ShingleHasher:
         return out
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """A column name like `name` that none of the columns has, whatever their case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def others(columns: list[str], replaced: Sequence[str], needed: Sequence[str] = ()) -> list[str]:
+    """The columns that no replaced one has the name of, whatever its case; needed ones stay."""
+    names = {r.lower() for r in replaced}
+    return [c for c in columns if c in needed or c.lower() not in names]
+
+
 def let(value: Column, use) -> Column:
     """`use(value)`, with the value computed once however often `use` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, zero: Column, add, block: int = 64) -> Column:
+    """For each value of an array, what `add` makes of `zero` and all values before it.
+
+    Spark copies what `aggregate` holds at every step, so an array that grows there takes time with
+    the square of its length. Here single values are held, and blocks keep the walks short.
+    """
+    last = F.floor((F.size(values) - 1) / block).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.slice(values, i * block + 1, F.lit(block)))
+
+    def walk(b: Column) -> Column:
+        totals = F.transform(b, lambda own: F.aggregate(own, zero, add))
+        return let(totals, lambda t: F.flatten(F.transform(b, lambda own, i: let(F.aggregate(F.slice(t, F.lit(1), i), zero, add), lambda before: F.transform(own, lambda _, j: F.aggregate(F.slice(own, F.lit(1), j), before, add))))))
+
+    return let(blocks, walk)
