@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitscope.llm import jaccard_join, jobs, mixing, piece_sampling, secret_scan, toxicity
+from benefitscope.llm.words import free_name
 from benefitscope.session import new_work_dir
 
 
@@ -26,13 +27,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Repeated rows are near duplicates too, so one of them stays. Rows without an id stay only
     if no row of their group has one, and then a single one does. Rows without words all stay.
     """
-    path = new_work_dir(spark, "numbered-documents")
-    docs.select("*", F.xxhash64(*docs.columns).alias("row_hash"), F.monotonically_increasing_id().alias("row_no")).write.parquet(path)
+    path, number, hash_ = new_work_dir(spark, "numbered-documents"), free_name("row_no", docs.columns), free_name("row_hash", docs.columns)
+    docs.select("*", F.xxhash64(*docs.columns).alias(hash_), F.monotonically_increasing_id().alias(number)).write.parquet(path)
     rows = spark.read.parquet(path)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "row_no")
-    found = jaccard_join.similar_groups(rows, key="row_no").join(rows.select("row_no", "row_hash", "doc_id"), "row_no")
-    kept = found.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_no")
-    return rows.join(kept, "row_no", "left_semi").select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", hash_, number)
+    found = jaccard_join.similar_groups(rows, key=number).join(rows.select(number, hash_, "doc_id"), number)
+    kept = found.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first")[number].alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
