@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from benefitscope.operators import releases
 from benefitscope.operators.latest import current_applicants, distinct_lines
-from benefitscope.plans import analytics, constraints, dimensions, etl, loading, matching, monitoring, payments, periods, quality, reports, stats, view_sql, views, warehouse
+from benefitscope.plans import analytics, constraints, dimensions, etl, loading, matching, monitoring, open_data, payments, periods, quality, reports, risk, stats, transfers, view_sql, views, warehouse
 from benefitscope.session import checkpoint_root, new_work_dir
 from benefitscope.sources import TABLES, csv_extract, read_budgets, read_districts, read_extract, read_installments, read_table
 from benefitscope.sources.tables import EXTRACT_COLUMNS
@@ -549,3 +549,35 @@ def grievance_type_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_latency_by_division(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from application to first payment per division: count, mean, quartiles, longest."""
     return payments.payment_latency_by_division(applicants(spark, base_dir))
+
+
+# The payment run and what is published
+
+
+def installment_payment_run(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write a payment file for each bank and the held payments with their reasons; return the whole run.
+
+    Runs with the same folder `root` replace each other; without one, the folder is new.
+    """
+    return transfers.prepare_payments(spark, applicants(spark, base_dir), root or new_work_dir(spark, "payments"))
+
+
+def audit_bank_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the banks' transfer report: payments made wrongly, twice or elsewhere, and active applicants not paid."""
+    checkpoint_root(spark)
+    return transfers.audit_bank_transfers(read_table(spark, base_dir, "bank_transfers"), read_extract(spark, base_dir))
+
+
+def publish_open_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write programme figures by place and profile for the public, with small groups merged or withheld."""
+    path = new_work_dir(spark, "open_dataset")
+    open_data.open_dataset(build_fact_table(spark, base_dir), district_lookup(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def suspension_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimate each applicant's risk of suspension from its declarations and from how others fare."""
+    path = new_work_dir(spark, "suspension_risk")
+    labelled = risk.labelled_applicants(applicants(spark, base_dir))
+    labelled.write.partitionBy("fold").parquet(path)
+    return risk.suspension_risk(spark.read.schema(labelled.schema).parquet(path))

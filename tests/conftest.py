@@ -42,7 +42,7 @@ def duck():
     def connect(folder):
         con = duckdb.connect()
         con.execute("SET TimeZone='UTC'")
-        for t in ["applications_raw", "district_summary", "installment_schedule", "budget_allocation"]:
+        for t in ["applications_raw", "district_summary", "installment_schedule", "budget_allocation", "bank_transfers"]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         return con
 
