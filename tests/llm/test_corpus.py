@@ -314,3 +314,60 @@ def test_vocabulary_covers_unwanted_sites_and_spares_others():
     allowed = ["http://adult-education.com/", "http://a.com/health/adult/", "http://a.com/tracks/tracking", "http://a.com/alphabets", "http://a.com/ad_hoc/free-software/deals", "adult"]
     judged = [strict >= 1 or soft >= 2 for strict, soft in (url_filter.count_terms(u, automaton) for u in blocked + allowed)]
     assert judged == [True] * len(blocked) + [False] * len(allowed)
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 40])
+def test_lookup_table_matches_taking_turns(n):
+    """Each shard writes down its whole order of preference and takes the first free slot in turn."""
+    slots, shards = 101, [f"shard-{i}" for i in range(n)]
+    orders = []
+    for name in shards:
+        digest = hashlib.blake2b(name.encode(), digest_size=16).digest()
+        first, step = int.from_bytes(digest[:8], "big") % slots, int.from_bytes(digest[8:], "big") % (slots - 1) + 1
+        orders.append([(first + k * step) % slots for k in range(slots)])
+        assert sorted(orders[-1]) == list(range(slots))
+    owner = {}
+    while len(owner) < slots:
+        for i, order in enumerate(orders):
+            free = [slot for slot in order if slot not in owner]
+            if free:
+                owner[free[0]] = i
+    assert sharding.lookup_table(shards, slots).tolist() == [owner[slot] for slot in range(slots)]
+
+
+def test_terms_match_a_search_for_each_term():
+    """URLs put together at random from terms, other words and separators."""
+    rng = random.Random(3)
+    lists = {"strict": url_filter.STRICT, "soft": url_filter.SOFT, "host": url_filter.HOST}
+    kinds = [(kind, term, form) for kind, terms in lists.items() for term in terms for form in term.split()]
+    automaton = url_filter.build_automaton(url_filter.STRICT, url_filter.SOFT, url_filter.HOST, url_filter.HARMLESS)
+    pieces = [form for _, _, form in kinds] + list(url_filter.HARMLESS) + ["news", "alpha", "x1", "Été", ""] * 30
+    for _ in range(400):
+        url = "https://" + "".join(rng.choice(pieces) + rng.choice(["-", ".", "/", "_", "?", "", "%20"]) for _ in range(rng.randrange(8)))
+        url = url.upper() if rng.random() < 0.2 else url
+        found = lambda form: [m.span(1) for m in re.finditer(rf"(?<![^\W_])(?=({re.escape(form).replace(re.escape('-'), '[^a-z0-9]')})(?![^\W_]))", url.lower())]
+        harmless = [span for phrase in url_filter.HARMLESS for span in found(phrase)]
+        host_end = min([url.find(c, 8) for c in "/?#" if url.find(c, 8) >= 0], default=len(url))
+        strict, soft = set(), set()
+        for kind, term, form in kinds:
+            for start, end in found(form):
+                if not any(a <= start and end <= b for a, b in harmless):
+                    (strict if kind == "strict" or (kind == "host" and end <= host_end) else soft).add(term)
+        assert url_filter.count_terms(url, automaton) == (len(strict), len(soft - strict)), url
+
+
+def test_rules_match_a_plain_search(spark):
+    """The longest fitting rule by plain string tests, on every pair of host and path."""
+    rules = [url_filter.Rule("allow", "org"), url_filter.Rule("block", "a.org", "/es/"), url_filter.Rule("allow", "a.org", "/es/ok"), url_filter.Rule("block", "com", "/de/")]
+    hosts, paths = ["org", "a.org", "b.a.org", "ba.org", "A.ORG", "x.com", "com.net", ""], ["", "/", "/es/", "/es/ok/1", "/es", "/de/?q=/es/", "/ES/"]
+    urls = [None, "", "a.org/es/"] + [f"http://{h}{p}" for h in hosts for p in paths]
+    frame = spark.createDataFrame([(i, u) for i, u in enumerate(urls + urls)], "page_id int, url string")
+    got = {r.page_id: (r.host, r.path, r.rule) for r in url_filter.judge_urls(frame, rules=rules).collect()}
+    assert len(got) == 2 * len(urls)
+    for i, url in enumerate(urls + urls):
+        rest = url.split("://", 1)[1] if url and "://" in url else ""
+        cut = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+        host, path = rest[:cut].lower(), re.split(r"[?#]", rest[cut:])[0]
+        fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host) + len(r.path), default=None)
+        assert got[i] == (host, path, best and best.host + best.path), url
