@@ -1,6 +1,7 @@
 """Loading in parts, edge values and the typed fact table, on small hand-made rows."""
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from benefitscope import jobs
 from benefitscope.functions import pct
 from benefitscope.operators.components import components, connected_components
 from benefitscope.operators.distribution import histogram
+from benefitscope.operators.latest import distinct_whole_lines
 from benefitscope.plans import constraints, etl, payments, views, warehouse
 from benefitscope.sources import csv_extract
 from benefitscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA, read_extract
@@ -81,6 +83,37 @@ def test_fact_table_types_the_latest_accepted_line(spark, districts):
     assert (second.first_payment_date, second.installments_received, second.application_date) == (None, 0, dt.date(2024, 8, 1))
 
 
+def test_fact_table_takes_texts_from_the_extract(spark, districts):
+    rows = [line(1, beneficiary_id="B2"), line(2, beneficiary_id="B1", district=" pune"), line(3, beneficiary_id="B3", age_at_application="99")]
+    extract = spark.createDataFrame(rows * 2, EXTRACT_SCHEMA)
+    named = etl.accepted(etl.verdicts(etl.rule_checks(extract, districts)))
+    found = etl.fact_table(named, districts, extract).orderBy("record_id").collect()
+    assert [(r.record_id, r.beneficiary_id, r.district, r.age_at_application) for r in found] == [(1, "B1", "Pune", 30), (2, "B2", "Pune", 30)]
+
+
+def test_rule_checks_move_whole_lines_once(spark, districts):
+    checked = etl.rule_checks(spark.createDataFrame([line(1), line(1), line(2)], EXTRACT_SCHEMA), districts)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    moved = [step for step in plan.split("Exchange hashpartitioning")[1:] if "_texts" in step.split("Scan")[0]]
+    assert len(moved) == 1 and checked.count() == 2
+
+
+def test_whole_lines_keep_every_text(spark):
+    # Made-up fields that are hard to carry as text.
+    texts = ["", " ", None, "null", '{"a": 1}', "two\r\nlines\t", "\\u0041", 'say "x"', "\u0001\u00e9\U0001f600"]
+    rows = [line(i, taluka_ward_anganwadi=t) for i, t in enumerate(texts)]
+    found = distinct_whole_lines(spark.createDataFrame(rows * 2, EXTRACT_SCHEMA)).orderBy("line_no").collect()
+    assert [tuple(r) for r in found] == [tuple(r) for r in spark.createDataFrame(rows, EXTRACT_SCHEMA).collect()]
+
+
+def test_csv_holds_each_line_once_in_order(spark, tmp_path):
+    rows = spark.createDataFrame([line(i) for i in (12, 3, 3, 7)], EXTRACT_SCHEMA)
+    csv_extract.write_extract_csv(rows, str(tmp_path / "csv"), ["line_no", "beneficiary_id"], once=True)
+    (file,) = (tmp_path / "csv" / "extract_file=week1.csv").glob("part-*.gz")
+    written = gzip.decompress(file.read_bytes()).decode().splitlines()
+    assert [x.split(",")[0] for x in written] == ["line_no", "3", "7", "12"]
+
+
 def test_a_load_without_rejected_lines(spark, districts):
     checked = etl.rule_checks(spark.createDataFrame([line(1)], EXTRACT_SCHEMA), districts)
     written = jobs._write_checked(spark, checked)
