@@ -8,37 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from benefitscope.functions import blank_to_null, date_text, norm
-from benefitscope.functions.parsing import utc_date
 from benefitscope.operators.intervals import DAY_MICROS
 from benefitscope.streaming.ingest import LINE_KEYS, extract_stream, run_to_end
+from benefitscope.streaming.snapshots import add_snapshot, latest_snapshot
 
 WEEKLY = "week_start date, district string, lines bigint, applicants bigint"
+OPEN = "extract_file string, line_no bigint, beneficiary_id string, district string, week_start date, seen bigint"
 
 
-def _midnight(day: Column) -> Column:
-    """The instant at which a day begins in UTC, whatever the session time zone."""
-    return F.timestamp_micros(F.unix_date(day) * F.lit(DAY_MICROS))
+def weekly_lines(lines: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each line with the Monday of its week, its district as spelled in `districts`, and when it was extracted."""
+    spelled = districts.select("district_key", "dim_district")
+    placed = lines.withColumn("district_key", norm("district")).join(spelled, "district_key", "left")
+    place, week = F.coalesce("dim_district", blank_to_null("district")), F.trunc(date_text("application_date"), "week")
+    return placed.select(*LINE_KEYS, "beneficiary_id", place.alias("district"), week.alias("week_start"), F.unix_micros("extracted_at").alias("seen"))
 
 
-def closed_weeks(lines: DataFrame, districts: DataFrame, open_days: int = 14) -> DataFrame:
-    """(week_start, district, beneficiary_id, lines) of a stream in order of extraction, when the week closes.
-
-    A week closes `open_days` after its Sunday has ended, and lines extracted later don't count. As
-    weeks close at midnight, the day of extraction is the time of the stream. Its watermark stays an
-    hour behind the last day, so further lines of that day are welcome. An applicant's lines of a
-    week are one session, which lasts until an hour before the week closes. So the first line
-    extracted after the closing ends it, and Spark forgets it.
-    """
-    week = F.trunc(date_text("application_date"), "week")
-    dated = lines.withColumns({"week_start": week, "day": _midnight(utc_date("extracted_at"))}).withWatermark("day", "1 hour")
-    days_left = F.coalesce(F.date_diff("week_start", utc_date("day")) + 7 + open_days, F.lit(0))
-    # The condition takes in the day, so that lines that don't count still move the watermark.
-    counted = dated.withColumn("days_left", days_left).where("days_left > 0").dropDuplicates([*LINE_KEYS, "day"])
-    spelled = districts.select("district_key", "dim_district")
-    placed = counted.withColumn("district_key", norm("district")).join(spelled, "district_key", "left")
-    place = F.coalesce("dim_district", blank_to_null("district")).alias("district")
-    until_closed = F.session_window("day", F.concat(F.col("days_left") * 24 - 1, F.lit(" hours")))
-    return placed.groupBy(until_closed, "week_start", place, "beneficiary_id").agg(F.count("*").alias("lines")).drop("session_window")
+def _closing(open_days: int) -> Column:
+    """When a week closes, in microseconds: at midnight UTC, `open_days` after its Sunday has ended."""
+    return (F.unix_date("week_start") + 7 + open_days) * F.lit(DAY_MICROS)
 
 
 def publish_weekly_applications(
@@ -46,16 +34,30 @@ def publish_weekly_applications(
 ) -> StreamingQuery:
     """Appends the weeks closed by newly landed lines to `table`, then stops; goes on from `checkpoint` next time.
 
-    Files must land in order of extraction, or be read in one micro-batch.
+    Files must land in order of extraction, or be read in one micro-batch. The newest line tells the
+    time. Lines of weeks that it closes are counted at once; only those of open weeks are kept for
+    the next micro-batch, in the folder `<table>_open`.
     """
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        # A week closes for all its applicants in one micro-batch. One that is there already is from a stopped attempt.
-        weekly = batch.groupBy("week_start", "district").agg(F.sum("lines").alias("lines"), F.count("beneficiary_id").alias("applicants"))
-        done = published_weeks(batch.sparkSession, table).select("week_start").distinct()
+    kept = f"{table}_open"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.unionByName(latest_snapshot(spark, kept, OPEN, before=batch_id))
+        now = lines.agg(F.max("seen")).first()[0]
+        if now is None:
+            return
+        in_time = lines.where(F.col("seen") < _closing(open_days))
+        once = in_time.where(_closing(open_days) <= now).dropDuplicates(LINE_KEYS)
+        per_applicant = once.groupBy("week_start", "district", "beneficiary_id").agg(F.count("*").alias("lines"))
+        weekly = per_applicant.groupBy("week_start", "district").agg(F.sum("lines").alias("lines"), F.count("beneficiary_id").alias("applicants"))
+        # A week closes in one micro-batch. One that is there already is from a stopped attempt.
+        done = published_weeks(spark, table).select("week_start").distinct()
         weekly.join(done, "week_start", "left_anti").coalesce(1).write.mode("append").parquet(table)
+        # A row without a week keeps the time.
+        time = spark.range(1).select(F.lit(now).alias("seen"))
+        still_open = in_time.where(_closing(open_days) > now).dropDuplicates(LINE_KEYS)
+        add_snapshot(still_open.unionByName(time, allowMissingColumns=True), kept, batch_id)
 
-    return run_to_end(closed_weeks(extract_stream(spark, landing, max_files_per_trigger), districts, open_days), on_batch, checkpoint)
+    return run_to_end(weekly_lines(extract_stream(spark, landing, max_files_per_trigger), districts), on_batch, checkpoint)
 
 
 def published_weeks(spark: SparkSession, table: str) -> DataFrame:
