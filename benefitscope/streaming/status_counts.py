@@ -1,54 +1,26 @@
 """Live applicant counts per district and status while corrections arrive.
 
-Per-applicant state (its current line and group) is kept by Spark's state store,
-keyed by beneficiary_id, through `applyInPandasWithState`: only applicants present
-in a micro-batch are touched, and the state is checkpointed with the stream. When an
-applicant's winning line changes group, the operator emits a retraction (-1) for the
-old group and an insertion (+1) for the new one. `foreachBatch` folds each batch's
-deltas into a snapshot of the (small) counts table, written per batch id; a re-run
-micro-batch writes the same snapshot again into a new attempt folder instead of adding
-twice, and nothing is overwritten.
+Each micro-batch adds the latest line of each of its applicants to a table of applicants'
+lines, and looks up there what the same applicants held before. An applicant that is new or
+moves gives an insertion (+1) for its group, and a retraction (-1) for the group that it
+leaves. These are folded into a snapshot of the (small) counts table. Both tables keep each
+micro-batch in a folder of its own, so one that is run again after a stop adds nothing twice,
+and nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from benefitscope.functions import canonical_column, norm, trimmed
-from benefitscope.streaming.ingest import extract_stream
-
-DELTA_SCHEMA = "district string, application_status string, delta long"
-STATE_SCHEMA = "at timestamp, file string, line long, district string, application_status string"
-
-
-def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["extracted_at", "extract_file", "line_no"]).iloc[-1]
-        cand = (top["extracted_at"], top["extract_file"], int(top["line_no"]), top["district"], top["application_status"])
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old[:3]) >= best[:3]:
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[3], old[4], -1))
-    rows.append((best[3], best[4], 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["district", "application_status", "delta"])
+from benefitscope.operators.latest import ORDER_COLUMNS, latest_per_key
+from benefitscope.streaming.ingest import extract_stream, run_to_end
+from benefitscope.streaming.snapshots import add_snapshot, latest_snapshot, snapshots_before
+
+HELD = "beneficiary_id string, extracted_at timestamp, extract_file string, line_no bigint, district string, application_status string"
+COUNTS = "district string, application_status string, applicants bigint"
 
 
 def keyed_lines(stream: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -57,19 +29,24 @@ def keyed_lines(stream: DataFrame, lookup: DataFrame) -> DataFrame:
     j = keyed.join(lookup.select("district_key", "dim_district"), "district_key", "left")
     return j.select(
         "beneficiary_id",
-        "extracted_at",
-        "extract_file",
-        "line_no",
+        *ORDER_COLUMNS,
         F.coalesce(F.col("dim_district"), trimmed("district")).alias("district"),
         canonical_column("application_status").alias("application_status"),
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def moves(latest: DataFrame, held: DataFrame) -> DataFrame:
+    """(district, application_status, delta): +1 for each applicant's new group, -1 for the one it held.
+
+    `latest` has one line per applicant, `held` any number of earlier ones, of which the last
+    counts. An applicant whose earlier line is the later one does not move.
+    """
+    line = F.struct(*ORDER_COLUMNS, "district", "application_status")
+    now, before = latest.select("beneficiary_id", line.alias("now")), held.select("beneficiary_id", line.alias("before"))
+    last = now.join(before, "beneficiary_id").groupBy("beneficiary_id").agg(F.max("before").alias("before"))
+    moved = now.join(last, "beneficiary_id", "left").where("before IS NULL OR now > before")
+    group = lambda c, n: F.when(F.col(c).isNotNull(), F.struct(f"{c}.district", f"{c}.application_status", F.lit(n).alias("delta")))
+    return moved.select(F.explode(F.array(group("now", 1), group("before", -1))).alias("move")).where("move IS NOT NULL").select("move.*")
 
 
 def track_status_counts(
@@ -81,52 +58,19 @@ def track_status_counts(
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Maintain counts per (district, status), each applicant counted once in its latest line."""
-    deltas = (
-        keyed_lines(extract_stream(spark, landing, max_files_per_trigger), lookup)
-        .groupBy("beneficiary_id")
-        .applyInPandasWithState(_winner_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+    applicants, counts = f"{counts_path}/applicants", f"{counts_path}/counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        per = batch.groupBy("district", "application_status").agg(F.sum("delta").alias("applicants"))
-        prev = _latest_snapshot(spark, counts_path, before=batch_id)
-        if prev is not None:
-            per = prev.unionByName(per).groupBy("district", "application_status").agg(F.sum("applicants").alias("applicants"))
-        # A re-run of this batch writes an identical snapshot into a folder of its own.
-        (
-            per.where(F.col("applicants") != 0)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{counts_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-        )
-
-    q = (
-        deltas.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
-
+        latest = add_snapshot(latest_per_key(batch, ["beneficiary_id"]), applicants, batch_id)
+        deltas = moves(latest, snapshots_before(spark, applicants, HELD, batch_id))
+        so_far = latest_snapshot(spark, counts, COUNTS, before=batch_id)
+        both = so_far.unionByName(deltas.withColumnRenamed("delta", "applicants"))
+        per = both.groupBy("district", "application_status").agg(F.sum("applicants").alias("applicants"))
+        add_snapshot(per.where("applicants != 0").coalesce(1), counts, batch_id)
 
-def _latest_snapshot(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot (one attempt of the highest batch id, optionally below `before`)."""
-    snaps = _read(spark, counts_path)
-    if snaps is None:
-        return None
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
-    row = snaps.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch_id")).limit(1).collect()
-    if not row:
-        return None
-    pick = (F.col("batch_id") == row[0]["batch_id"]) & (F.col("attempt") == row[0]["attempt"])
-    return snaps.where(pick).select("district", "application_status", "applicants")
+    return run_to_end(keyed_lines(extract_stream(spark, landing, max_files_per_trigger), lookup), on_batch, checkpoint)
 
 
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The latest snapshot: one row per (district, status) with at least one applicant."""
-    snap = _latest_snapshot(spark, counts_path)
-    return snap.where(F.col("applicants") > 0).select(
-        "district", "application_status", F.col("applicants").cast("bigint").alias("applicants")
-    )
+    return latest_snapshot(spark, f"{counts_path}/counts", COUNTS).where("applicants > 0")
