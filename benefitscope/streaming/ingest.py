@@ -48,10 +48,10 @@ def append_unseen(batch: DataFrame, path: str, keys: Sequence[str], partition: s
     Re-running the same batch appends nothing.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(keys))
-    names = [r[0] for r in fresh.select(partition).distinct().collect()]
+    names = [r[0] for r in batch.select(partition).distinct().collect()]
     if not names:
         return
+    fresh = batch.dropDuplicates(list(keys))
     old = _existing(spark, path)
     if old is not None:
         fresh = fresh.join(old.where(F.col(partition).isin(names)).select(*keys), list(keys), "left_anti")
@@ -102,21 +102,22 @@ def track_late_applications(
 ) -> StreamingQuery:
     """Record each line's application date and lateness; late lines also go to a side table."""
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        d = date_text("application_date")
-        rows = batch.select(
-            "extract_file",
-            "line_no",
-            "beneficiary_id",
-            d.alias("application_date"),
-            (F.date_diff(utc_date("extracted_at"), d) > late_after_days).alias("is_late"),
-            "extracted_at",
-        )
+    def on_batch(rows: DataFrame, _batch_id: int) -> None:
         # Each sink is idempotent on its own, so a stop between the two writes is safe.
         append_unseen(rows.where(F.col("is_late")), late_table, LINE_KEYS)
         append_unseen(rows, ledger, LINE_KEYS)
 
-    return run_to_end(extract_stream(spark, landing, max_files_per_trigger), on_batch, checkpoint)
+    d = date_text("application_date")
+    # Chosen here, and not in each micro-batch, so that only these columns are read.
+    rows = extract_stream(spark, landing, max_files_per_trigger).select(
+        "extract_file",
+        "line_no",
+        "beneficiary_id",
+        d.alias("application_date"),
+        (F.date_diff(utc_date("extracted_at"), d) > late_after_days).alias("is_late"),
+        "extracted_at",
+    )
+    return run_to_end(rows, on_batch, checkpoint)
 
 
 def late_application_counts(spark: SparkSession, ledger: str) -> DataFrame:
