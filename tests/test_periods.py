@@ -196,3 +196,14 @@ def test_a_hot_key_and_long_periods(spark):
     found = points_in_periods(df, points, "a", "b", "at", bucket_days=5)
     assert found.count() == sum(s[1] <= start + dt.timedelta(days=i) and (s[2] is None or start + dt.timedelta(days=i) < s[2]) for s in spans for i in range(0, 900, 9))
     assert points_in_periods(df, points.limit(0), "a", "b", "at").count() == 0
+
+
+def test_only_applicants_that_share_an_account_are_put_in_order(spark, monkeypatch):
+    at = lambda day: dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc)
+    rows = [("a", at(1), "f", 1, "Active", "1", "N"), ("a", at(2), "f", 2, "Pending Approval", None, None), ("b", at(1), "f", 3, "active ", "1 ", "n"), ("c", at(1), "f", 4, "Active", "2", "N"), ("c", at(2), "f", 5, "Active", "2", "N")]
+    extract = spark.createDataFrame(rows, "beneficiary_id string, extracted_at timestamp, extract_file string, line_no long, application_status string, bank_account_masked string, ifsc_code string")
+    ordered, runs = [], periods.unbroken_runs
+    monkeypatch.setattr(periods, "unbroken_runs", lambda lines, value: ordered.append(lines) or runs(lines, value))
+    peaks = periods.peak_applicants_per_account(extract).select("bank_account_masked", "ifsc_code", "peak_applicants").collect()
+    assert [tuple(r) for r in peaks] == [("1", "N", 2)]
+    assert sorted(r["line_no"] for r in ordered[0].collect()) == [1, 2, 3]
