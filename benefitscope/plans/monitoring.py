@@ -3,6 +3,9 @@ reconciliation of reported district figures with observed applicants."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +55,14 @@ def identity_links(applicants: DataFrame) -> DataFrame:
         t = trimmed(col)
         return t.isNotNull() & (t != "")
 
-    by_person = applicants.where(present("aadhaar_number_masked") & present("birth_year_approx") & present("bank_account_masked")).select(
-        "beneficiary_id",
-        F.concat_ws("\u0001", F.lit("P"), trimmed("aadhaar_number_masked"), trimmed("birth_year_approx"), trimmed("bank_account_masked")).alias("grp"),
-    )
-    by_account = applicants.where(present("bank_account_masked") & present("ifsc_code") & present("district")).select(
-        "beneficiary_id",
-        F.concat_ws("\u0001", F.lit("A"), trimmed("bank_account_masked"), norm("ifsc_code"), norm("district")).alias("grp"),
-    )
-    return by_person.unionByName(by_account)
+    def group(kind: str, given: list[str], *values: F.Column) -> F.Column:
+        known = reduce(and_, map(present, given))
+        return F.when(known, F.concat_ws("\u0001", F.lit(kind), *values))
+
+    person = ["aadhaar_number_masked", "birth_year_approx", "bank_account_masked"]
+    by_person = group("P", person, *map(trimmed, person))
+    by_account = group("A", ["bank_account_masked", "ifsc_code", "district"], trimmed("bank_account_masked"), norm("ifsc_code"), norm("district"))
+    return applicants.select("beneficiary_id", F.explode(F.array(by_person, by_account)).alias("grp")).where("grp IS NOT NULL")
 
 
 def duplicate_identity_clusters(applicants: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from benefitscope.functions import pct
 from benefitscope.operators.components import components, connected_components
 from benefitscope.operators.distribution import histogram
 from benefitscope.operators.latest import distinct_whole_lines
-from benefitscope.plans import constraints, etl, payments, views, warehouse
+from benefitscope.plans import constraints, etl, monitoring, payments, views, warehouse
 from benefitscope.sources import csv_extract
 from benefitscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA, read_extract
 
@@ -186,3 +186,15 @@ def test_constraints_count_their_violations(spark, small):
     assert bad["district_summary", "district", "unique"] == 1
     assert bad["district_summary", "division", "required"] == 1
     assert bad["installment_schedule", "credit_date", "reference"] == 0
+
+
+IDENTITY = "beneficiary_id string, aadhaar_number_masked string, birth_year_approx string, bank_account_masked string, ifsc_code string, district string"
+
+
+def test_identity_links_read_applicants_once(spark, capsys):
+    people = spark.createDataFrame([("a", "1", "1990", "7", "N", "X"), ("b", None, "1990", "7", "n ", "x"), ("c", "1", "1990", " ", "N", "X")], IDENTITY)
+    links = monitoring.identity_links(people)
+    assert sorted(r["beneficiary_id"] for r in links.collect()) == ["a", "a", "b"]
+    capsys.readouterr()
+    monitoring.identity_links(people).explain()
+    assert capsys.readouterr().out.count("Scan ") == 1
