@@ -69,7 +69,8 @@ def duplicate_identity_clusters(applicants: DataFrame) -> DataFrame:
     """Applicants in clusters of two or more linked applicants, with cluster id and size."""
     links = identity_links(applicants)
     shared = links.groupBy("grp").agg(F.count(F.lit(1)).alias("_m")).where("_m > 1").select("grp")
-    linked = links.join(shared, "grp", "left_semi")
+    # Few applicants share a group. Kept apart, they are found once and not for each step below.
+    linked = links.join(shared, "grp", "left_semi").checkpoint()
     labels = connected_components(linked, node="beneficiary_id", group="grp")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

@@ -198,3 +198,13 @@ def test_identity_links_read_applicants_once(spark, capsys):
     capsys.readouterr()
     monitoring.identity_links(people).explain()
     assert capsys.readouterr().out.count("Scan ") == 1
+
+
+def test_shared_identities_are_found_once(spark, monkeypatch, capsys):
+    people = spark.createDataFrame([(b, "1", "1990", "7", "N", "X") for b in "ab"] + [("c", "2", "1990", "8", "N", "X")], IDENTITY)
+    given, grouped = [], monitoring.connected_components
+    monkeypatch.setattr(monitoring, "connected_components", lambda links, **names: given.append(links) or grouped(links, **names))
+    assert sorted(tuple(r) for r in monitoring.duplicate_identity_clusters(people).collect()) == [("a", "a", 2), ("b", "a", 2)]
+    capsys.readouterr()
+    given[0].explain()
+    assert "Join" not in capsys.readouterr().out
