@@ -19,3 +19,8 @@ def test_fact_table(spark, small, short_tasks):
     assert len(jobs.build_fact_table(spark, small).inputFiles()) > short_tasks
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) == short_tasks
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_reporting_tables(spark, small, short_tasks):
+    jobs.publish_reporting_views(spark, small)
+    assert len(spark.table("fraud_case_register").inputFiles()) > short_tasks
