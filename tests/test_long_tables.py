@@ -24,3 +24,7 @@ def test_fact_table(spark, small, short_tasks):
 def test_reporting_tables(spark, small, short_tasks):
     jobs.publish_reporting_views(spark, small)
     assert len(spark.table("fraud_case_register").inputFiles()) > short_tasks
+
+
+def test_payment_run(spark, small, short_tasks):
+    assert len(jobs.installment_payment_run(spark, small).inputFiles()) > short_tasks
