@@ -34,31 +34,34 @@ def declared_features() -> dict[str, Column]:
 
 
 def labelled_applicants(applicants: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Active and suspended applicants with their features, fold, and how others on the same account fare.
+    """Active and suspended applicants with their declared features, fold, and how others on the same account fare.
 
-    `others` has, for each fold, the active and the suspended applicants of that fold on the account.
-    Only accounts with several applicants are joined, from one row each.
+    The features are one vector, put together once for all regressions. `others` has, for each fold,
+    the active and the suspended applicants of that fold on the account. Only accounts with several
+    applicants are joined, from one row each.
     """
+    features = declared_features()
     account = F.struct(norm(blank_to_null("bank_account_masked")).alias("number"), norm(blank_to_null("ifsc_code")).alias("branch"))
     rows = applicants.where(is_active() | is_suspended()).select(
         "beneficiary_id", is_suspended().cast("double").alias("label"), F.pmod(F.xxhash64("beneficiary_id"), F.lit(folds)).cast("int").alias("fold"),
-        account.alias("account"), *[c.alias(name) for name, c in declared_features().items()],
+        account.alias("account"), *[c.alias(name) for name, c in features.items()],
     )
+    rows = VectorAssembler(inputCols=[*features], outputCol="declared").transform(rows).drop(*features)
     count = lambda k, label: F.count_if((F.col("fold") == k) & (F.col("label") == label)).cast("double")
     per_fold = F.array(*[F.struct(count(k, 0.0).alias("active"), count(k, 1.0).alias("suspended")) for k in range(folds)])
     shared = rows.where("account.number IS NOT NULL AND account.branch IS NOT NULL").groupBy("account").agg(per_fold.alias("others"), F.count("*").alias("n"))
     return rows.join(shared.where("n > 1").drop("n"), "account", "left").drop("account")
 
 
-def _without(labelled: DataFrame, fold: int) -> DataFrame:
+def _without(labelled: DataFrame, fold: int, folds: int) -> DataFrame:
     """Rows with a feature vector that draws on no status of `fold`, nor on any of the row's own fold."""
 
     def known(status: str) -> Column:
-        usable = F.filter(F.transform("others", lambda x, k: F.when((k != fold) & (k != F.col("fold")), x[status])), lambda n: n.isNotNull())
-        return F.log1p(F.coalesce(F.aggregate(usable, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
+        usable = [F.when(F.col("fold") != k, F.get("others", F.lit(k))[status]) for k in range(folds) if k != fold]
+        return F.log1p(sum((F.coalesce(n, F.lit(0.0)) for n in usable), F.lit(0.0)))
 
-    names = [*declared_features(), "active_others", "suspended_others"]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(labelled.withColumns({"active_others": known("active"), "suspended_others": known("suspended")}))
+    counted = labelled.withColumns({"active_others": known("active"), "suspended_others": known("suspended")})
+    return VectorAssembler(inputCols=["declared", "active_others", "suspended_others"], outputCol="features").transform(counted)
 
 
 def suspension_risk(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -74,7 +77,7 @@ def suspension_risk(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
         if len(sizes) == 1:
             scored.append(own.select("beneficiary_id", F.lit(0.5).alias("suspension_risk")))
             continue
-        rows = _without(labelled, fold)
+        rows = _without(labelled, fold, folds)
         model = LogisticRegression(maxIter=30, regParam=0.002, elasticNetParam=1.0).fit(rows.where(F.col("fold") != fold).select("features", "label"))
         risk = F.get(vector_to_array("probability"), F.lit(1))
         scored.append(model.transform(rows.where(F.col("fold") == fold)).select("beneficiary_id", risk.alias("suspension_risk")))

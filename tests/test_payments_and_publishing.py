@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from benefitscope import jobs, streaming
+from benefitscope import config, jobs, streaming
 from benefitscope.operators.carry import last_before
 from benefitscope.plans import open_data, risk, transfers
 from benefitscope.session import new_work_dir
@@ -90,6 +90,14 @@ def test_own_status_does_not_change_own_risk(spark):
     assert scores(people[:1]) == {"p0": 0.5}
 
 
+def test_declared_features_are_put_together_once(spark):
+    """An applicant with made-up declarations: the written table has one vector, not a column for each feature."""
+    labelled = risk.labelled_applicants(lines(spark, {"beneficiary_id": "a", "application_status": "Active", "age_at_application": str(config.MAX_AGE), "annual_family_income_rs": str(config.MAX_INCOME), "declared_gender": "Female"}))
+    assert sorted(labelled.columns) == ["beneficiary_id", "declared", "fold", "label", "others"]
+    found = dict(zip(risk.declared_features(), labelled.first()["declared"].toArray()))
+    assert found["age"] == found["income"] == 1 and sum(found.values()) == 3
+
+
 def test_weeks_are_published_once_when_they_close(spark):
     """Week of Monday 1 July 2024; it closes on 22 July at midnight."""
     at = lambda day, hour=2, month=7: dt.datetime(2024, month, day, hour, tzinfo=dt.timezone.utc)
